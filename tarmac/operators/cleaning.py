@@ -41,13 +41,16 @@ def route_median_delay(validated: DataFrame) -> DataFrame:
     ``F.median`` is an exact percentile that interpolates the two middle
     values of an even count. It aggregates partially per task and keeps one
     counter per distinct delay, so a busy route costs memory in proportion to
-    its distinct delays, not its rows.
+    its distinct delays, not its rows. Departures without an actual time give
+    a NULL delay, which the median skips; aggregating all validated rows
+    (rather than filtering first) keeps this branch identical to the other
+    reader of ``validated``, so Spark reuses one de-duplication exchange.
     """
     d = delay_micros(F.col("actual_departure_time"), F.col("scheduled_departure_time"))
     return (
-        validated.where(F.col("actual_departure_time").isNotNull())
-        .groupBy(*ROUTE)
-        .agg(F.count(F.lit(1)).alias("observed"), F.median(d).alias("median_delay_us"))
+        validated.groupBy(*ROUTE)
+        .agg(F.count("actual_departure_time").alias("observed"), F.median(d).alias("median_delay_us"))
+        .where(F.col("observed") > 0)
     )
 
 

@@ -118,7 +118,12 @@ def validated_departures(
     Missing airline names and IATA codes become ``'undefined'``;
     ``created_at`` and ``updated_at`` are the run instant.
     """
+    # The critical columns are non-NULL whenever the reason is NULL; saying so
+    # explicitly lets the optimizer see it, so every reader of this plan (the
+    # route medians and the imputation join) shares one de-duplication.
     ok = tag_departures(raw, as_of, local_tz).where(F.col("reason").isNull())
+    for c in CRITICAL_COLUMNS:
+        ok = ok.where(F.col(c).isNotNull())
     filled = ok.select(
         *[
             F.coalesce(F.col(c), F.lit(MISSING_AIRLINE)).alias(c) if c in DEFAULTED_COLUMNS else c
