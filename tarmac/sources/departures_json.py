@@ -127,13 +127,15 @@ def departures_from_payloads(payloads: DataFrame, with_response_id: bool = False
     return out
 
 
-def departure_payload_faults(payloads: DataFrame) -> DataFrame:
+def departure_payload_faults(payloads: DataFrame, with_text: bool = False) -> DataFrame:
     """Responses and records that cannot give a clean raw row, with the reason.
 
     Reasons: ``not_array`` (error objects, malformed text), ``empty``, then per
     record ``missing_flight``, ``missing_departure`` or
-    ``missing_scheduled_time`` (the first that applies). ``raw_text`` holds the
-    body for whole-response faults and the record as JSON otherwise.
+    ``missing_scheduled_time`` (the first that applies). With ``with_text``,
+    ``raw_text`` holds the body for whole-response faults and the record's own
+    JSON text otherwise (the body is split as an array of JSON texts, so the
+    record is kept exactly as it landed).
     """
     n = F.json_array_length("body")
     whole = payloads.select(
@@ -142,23 +144,26 @@ def departure_payload_faults(payloads: DataFrame) -> DataFrame:
         F.when(n.isNull(), "not_array").when(n == 0, "empty").alias("reason"),
         F.col("body").alias("raw_text"),
     ).where(F.col("reason").isNotNull())
-    rec = F.col("rec")
+    texts = payloads.where(n > 0).select(
+        "response_id",
+        F.posexplode(F.from_json("body", T.ArrayType(T.StringType()))).alias(
+            "element_index", "raw_text"
+        ),
+    )
+    rec = F.from_json("raw_text", DEPARTURE_RECORD)
     reason = (
         F.when(rec["flight"].isNull(), "missing_flight")
         .when(rec["departure"].isNull(), "missing_departure")
         .when(rec["departure"]["scheduledTime"].isNull(), "missing_scheduled_time")
     )
-    per_record = (
-        _records(payloads, ["response_id"])
-        .select(
-            "response_id",
-            F.col("element_index").cast("bigint"),
-            reason.alias("reason"),
-            F.to_json(rec).alias("raw_text"),
-        )
-        .where(F.col("reason").isNotNull())
-    )
-    return whole.unionByName(per_record)
+    per_record = texts.select(
+        "response_id",
+        F.col("element_index").cast("bigint"),
+        reason.alias("reason"),
+        "raw_text",
+    ).where(F.col("reason").isNotNull())
+    out = whole.unionByName(per_record)
+    return out if with_text else out.drop("raw_text")
 
 
 def extract_window(
