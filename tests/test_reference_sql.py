@@ -13,8 +13,9 @@ import os
 import duckdb
 import pytest
 
-from tarmac.jobs import checks, reports, stage
-from tarmac.operators import reports_sql, stage_sql
+from tarmac.jobs import checks, ingest, reports, stage
+from tarmac.operators import quality_sql, reports_sql, stage_sql
+from tarmac.sources import ingest_sql
 
 TABLES = ["departures_raw", "departure_payloads", "weather_raw", "weather_payloads", "stations", "airport_lines"]
 
@@ -60,6 +61,22 @@ PAIRS = {
     "check_not_empty": (checks.check_not_empty, reports_sql.CHECK_NOT_EMPTY_SQL),
     "check_excessive_delays": (checks.check_excessive_delays, reports_sql.CHECK_EXCESSIVE_DELAYS_SQL),
     "check_freshness": (checks.check_freshness, reports_sql.CHECK_FRESHNESS_SQL),
+    "check_key_constraints": (checks.check_key_constraints, quality_sql.CHECK_KEY_CONSTRAINTS_SQL),
+    "airline_name_conflicts": (checks.airline_name_conflicts, quality_sql.AIRLINE_NAME_CONFLICTS_SQL),
+    "late_departure_days": (checks.late_departure_days, quality_sql.LATE_DEPARTURE_DAYS_SQL),
+    "weather_latest_per_hour": (checks.weather_latest_per_hour, quality_sql.WEATHER_LATEST_PER_HOUR_SQL),
+    "extreme_weather_hours": (checks.extreme_weather_hours, quality_sql.EXTREME_WEATHER_HOURS_SQL),
+    "weather_hour_gaps": (checks.weather_hour_gaps, quality_sql.WEATHER_HOUR_GAPS_SQL),
+    "check_schema": (checks.check_schema, quality_sql.CHECK_SCHEMA_SQL),
+    "departures_json_ingest": (ingest.departures_json_ingest, ingest_sql.DEPARTURES_JSON_INGEST_SQL),
+    "departure_payload_quarantine": (
+        ingest.departure_payload_quarantine,
+        ingest_sql.DEPARTURE_PAYLOAD_QUARANTINE_SQL,
+    ),
+    "weather_json_ingest": (ingest.weather_json_ingest, ingest_sql.WEATHER_JSON_INGEST_SQL),
+    "weather_station_days": (ingest.weather_station_days, ingest_sql.WEATHER_STATION_DAYS_SQL),
+    "weather_payload_quarantine": (ingest.weather_payload_quarantine, ingest_sql.WEATHER_PAYLOAD_QUARANTINE_SQL),
+    "departures_extract_window": (ingest.departures_extract_window, ingest_sql.DEPARTURES_EXTRACT_WINDOW_SQL),
 }
 # Jobs also checked on the table copy with nulls, repeated rows and keys.
 ODD_CHECKED = [
@@ -71,6 +88,8 @@ ODD_CHECKED = [
     "departures_with_weather",
     "delay_breakdown",
     "route_delay_stats",
+    "weather_latest_per_hour",
+    "check_key_constraints",
 ]
 
 
