@@ -64,8 +64,15 @@ def impute_actual_times(validated: DataFrame, medians: DataFrame | None = None)
     """
     if medians is None:
         medians = route_median_delay(validated)
-    m = medians.select(*ROUTE, "median_delay_us")
-    joined = validated.join(m, ROUTE, "left")
+    m = medians.select(*[F.col(c).alias(f"_m_{c}") for c in ROUTE], "median_delay_us")
+    # Null-safe equality (route codes are never NULL here) keeps the optimizer
+    # from adding NOT NULL filters to the medians branch only, so both
+    # readers of ``validated`` stay identical and share one exchange.
+    cond = None
+    for c in ROUTE:
+        eq = validated[c].eqNullSafe(m[f"_m_{c}"])
+        cond = eq if cond is None else cond & eq
+    joined = validated.join(m, cond, "left")
     missing = F.col("actual_departure_time").isNull()
     filled = F.timestamp_micros(
         F.unix_micros("scheduled_departure_time") + F.col("median_delay_us").cast("bigint")

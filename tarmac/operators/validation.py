@@ -91,12 +91,17 @@ def _normalized(raw: DataFrame) -> DataFrame:
 
 
 def rejection_reason(as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> Column:
-    """First failed rule of a normalised row, NULL when the row is valid."""
+    """First failed rule of a normalised row, NULL when the row is valid.
+
+    Trimming and upper-casing keep NULLs as NULL and never make one, so the
+    text columns are tested for NULL on their stored values, sparing the
+    predicate the text clean-up.
+    """
     local_run_date = F.to_date(local_clock(utc_instant(as_of), local_tz))
     date = F.col("flight_date")
-    missing = F.lit(False)
-    for c in CRITICAL_COLUMNS:
-        missing = missing | F.col(c).isNull()
+    missing = F.col("scheduled_departure_time").isNull()
+    for c in ("flight_number", "est_departure_icao", "est_arrival_icao"):
+        missing = missing | F.col(f"_raw.{c}").isNull()
     early = F.col("actual_departure_time") < F.col("scheduled_departure_time")
     return (
         F.when(date.isNull() | (date > local_run_date), REASONS[0])
@@ -118,12 +123,7 @@ def validated_departures(
     Missing airline names and IATA codes become ``'undefined'``;
     ``created_at`` and ``updated_at`` are the run instant.
     """
-    # The critical columns are non-NULL whenever the reason is NULL; saying so
-    # explicitly lets the optimizer see it, so every reader of this plan (the
-    # route medians and the imputation join) shares one de-duplication.
     ok = tag_departures(raw, as_of, local_tz).where(F.col("reason").isNull())
-    for c in CRITICAL_COLUMNS:
-        ok = ok.where(F.col(c).isNotNull())
     filled = ok.select(
         *[
             F.coalesce(F.col(c), F.lit(MISSING_AIRLINE)).alias(c) if c in DEFAULTED_COLUMNS else c
