@@ -152,3 +152,19 @@ def weather_hour_gaps(
         first_hour,
         last_hour,
     )
+
+
+def weather_station_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours with a (complete) reading per station and UTC day."""
+    configure(spark)
+    return W.weather_station_coverage(read_source(spark, source_dir, "weather_raw"))
+
+
+def departures_validation_report(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF
+) -> DataFrame:
+    """Where every raw departure went: rejected per rule, repeat or kept."""
+    from tarmac.operators.validation import validation_report
+
+    p = _plan(spark, source_dir, as_of)
+    return validation_report(p.departures_raw, p.as_of, p.local_tz)

@@ -177,3 +177,8 @@ def unknown_airport_codes(spark: SparkSession, source_dir: str, as_of: AsOf = DE
     """Departure codes that no airport line lists."""
     p = _plan(spark, source_dir, as_of)
     return R.unknown_airport_codes(p.cleaned, p.airports)
+
+
+def route_delay_trend(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Weekly flights, mean and median delay per route."""
+    return R.route_delay_trend(_plan(spark, source_dir, as_of).cleaned)

@@ -98,3 +98,12 @@ CHECK_SCHEMA_SQL = """
 SELECT false AS passed, CAST([] AS VARCHAR[]) AS missing,
   ['airline_icao_code', 'airline_name', 'created_at', 'estimated_departure_time', 'flight_date', 'flight_icao', 'is_morning_flight', 'is_night_flight', 'is_weekend', 'rounded_scheduled_hour', 'updated_at'] AS extra
 """
+
+WEATHER_STATION_COVERAGE_SQL = f"""
+SELECT iata, CAST("timestamp" AS DATE) AS day, count(*) AS hours_present,
+  count(*) FILTER (WHERE temperature IS NOT NULL AND wind_speed IS NOT NULL
+    AND precipitation IS NOT NULL) AS hours_complete,
+  CAST(sum(loads) AS BIGINT) AS loads
+FROM ({WEATHER_LATEST_PER_HOUR_SQL})
+GROUP BY 1, 2
+"""

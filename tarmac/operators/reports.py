@@ -467,3 +467,16 @@ def unknown_airport_codes(cleaned: DataFrame, airports: DataFrame) -> DataFrame:
     )
     known = airports.select(F.col("iata_code").alias("_code")).where(F.col("_code").isNotNull())
     return per_code.join(known, per_code["code"] == known["_code"], "left_anti")
+
+
+def route_delay_trend(cleaned: DataFrame) -> DataFrame:
+    """Weekly delay per route: flights, departures with a delay, rounded mean
+    and exact median delay (minutes), weeks starting on Monday (UTC day)."""
+    week = F.date_trunc("week", flight_day()).cast("date")
+    d = _delay_minutes()
+    return cleaned.groupBy(week.alias("week_start"), *ROUTE).agg(
+        M.total_flights().alias("flights"),
+        F.count(d).alias("delayed_rows"),
+        M.avg_delay_min().alias("avg_delay_min"),
+        F.median(d).alias("median_delay_min"),
+    )

@@ -285,3 +285,10 @@ SELECT coalesce(max(scheduled_departure_time) IS NOT NULL
   CASE WHEN count(*) = 0 THEN 'no rows' WHEN max(scheduled_departure_time) IS NULL THEN 'all null' END AS error
 FROM cd
 """
+
+ROUTE_DELAY_TREND_SQL = _CLEANED_DELAY + f"""
+SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week_start, departure_airport_icao,
+  arrival_airport_icao, count(*) AS flights, count(delay_us) AS delayed_rows,
+  {avg_delay()} AS avg_delay_min, median(delay_us / 60000000.0) AS median_delay_min
+FROM cd GROUP BY 1, 2, 3
+"""

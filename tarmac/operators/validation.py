@@ -145,16 +145,28 @@ def rejected_departures(raw: DataFrame, as_of: dt.datetime, local_tz: str = LOCA
 
 
 def validation_report(raw: DataFrame, as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> DataFrame:
-    """Rows dropped per rule, plus repeats removed and rows kept (one pass each)."""
+    """Where every raw row went: one row per outcome with its row count.
+
+    Outcomes: each rejection rule, ``repeat`` (valid rows collapsed into an
+    earlier identical one) and ``kept`` (validated rows). The counts add up to
+    the raw row count.
+    """
     tagged = tag_departures(raw, as_of, local_tz)
-    valid = tagged.where(F.col("reason").isNull())
-    rules = tagged.where(F.col("reason").isNotNull()).groupBy("reason").agg(
+    per_reason = tagged.groupBy(F.coalesce("reason", F.lit("valid")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    valid_rows = valid.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("valid").alias("reason"), "rows"
+    kept = validated_departures(raw, as_of, local_tz).agg(
+        F.lit("kept").alias("outcome"), F.count(F.lit(1)).alias("rows")
+    )
+    counts = per_reason.unionByName(kept)
+    outcome, rows = F.col("outcome"), F.col("rows")
+    repeats = counts.agg(
+        F.lit("repeat").alias("outcome"),
+        (
+            F.coalesce(F.sum(F.when(outcome == "valid", rows)), F.lit(0))
+            - F.coalesce(F.sum(F.when(outcome == "kept", rows)), F.lit(0))
+        ).alias("rows"),
     )
-    kept = validated_departures(raw, as_of, local_tz).agg(F.count(F.lit(1)).alias("rows"))
-    return rules.unionByName(valid_rows).unionByName(
-        kept.select(F.lit("kept_after_repeats").alias("reason"), "rows")
+    return counts.where(outcome != "valid").unionByName(repeats).select(
+        "outcome", rows.cast("bigint").alias("rows")
     )

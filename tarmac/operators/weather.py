@@ -162,3 +162,22 @@ def weather_hour_gaps(
     with_island = missing.withColumn("island", island)
     run = F.count(F.lit(1)).over(Window.partitionBy("iata", "island"))
     return with_island.select("iata", "hour", run.alias("missing_run"))
+
+
+def weather_station_coverage(weather_raw: DataFrame) -> DataFrame:
+    """Per station (trimmed, upper-cased code) and UTC day: hours with any
+    reading, hours whose latest reading has all three measures, and loads.
+
+    Built on ``weather_latest_per_hour``, so reloaded hours count once.
+    """
+    latest = weather_latest_per_hour(weather_raw)
+    complete = (
+        F.col("temperature").isNotNull()
+        & F.col("wind_speed").isNotNull()
+        & F.col("precipitation").isNotNull()
+    )
+    return latest.groupBy("iata", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours_present"),
+        F.count_if(complete).alias("hours_complete"),
+        F.sum("loads").cast("bigint").alias("loads"),
+    )

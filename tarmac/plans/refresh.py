@@ -14,8 +14,13 @@ from tarmac.operators.weather import is_extreme
 from tarmac.plans.stage import StagePlan
 from tarmac.plans.warehouse import GOLD_TABLE, Warehouse, WriteResult
 from tarmac.sources.airports_csv import parse_airport_lines
-from tarmac.sources.departures_json import departures_from_payloads, extract_window
-from tarmac.sources.weather_json import station_day_weather
+from tarmac.operators.weather import weather_latest_per_hour
+from tarmac.sources.departures_json import (
+    departure_payload_faults,
+    departures_from_payloads,
+    extract_window,
+)
+from tarmac.sources.weather_json import station_day_weather, weather_payload_faults
 
 
 def load_raw_layer(
@@ -88,6 +93,11 @@ def full_refresh(
     """
     warehouse.create_layers()
     load_raw_layer(warehouse, departure_payloads, weather_payloads, stations, airport_lines, as_of)
+    warehouse.replace(
+        departure_payload_faults(departure_payloads, with_text=True),
+        "raw.departure_payload_quarantine",
+    )
+    warehouse.replace(weather_payload_faults(weather_payloads), "raw.weather_payload_quarantine")
     plan = StagePlan(
         departures_raw=warehouse.read("raw.flights_raw"),
         weather_raw=warehouse.read("raw.weather_raw"),
@@ -99,6 +109,11 @@ def full_refresh(
         validation.rejected_departures(plan.departures_raw, as_of, plan.local_tz),
         "stage.flights_quarantine",
     )
+    warehouse.replace(
+        validation.validation_report(plan.departures_raw, as_of, plan.local_tz),
+        "stage.flights_validation_report",
+    )
+    warehouse.replace(weather_latest_per_hour(plan.weather_raw), "stage.weather_latest")
     warehouse.replace(plan.cleaned, "stage.flights_cleaned")
     warehouse.replace(plan.weather, "stage.weather_cleaned")
     warehouse.replace(plan.airports, "stage.airports_cleaned")

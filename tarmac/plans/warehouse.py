@@ -88,6 +88,17 @@ TABLE_DDL: dict[str, str] = {
         "actual_time STRING, airline STRING, airline_icao STRING, airline_iata STRING, "
         "created_at TIMESTAMP, source_timestamp STRING, reason STRING"
     ),
+    "raw.departure_payload_quarantine": (
+        "response_id BIGINT, element_index BIGINT, reason STRING, raw_text STRING"
+    ),
+    "raw.weather_payload_quarantine": (
+        "fetch_id BIGINT, lat DOUBLE, lon DOUBLE, day DATE, reason STRING"
+    ),
+    "stage.weather_latest": (
+        "iata STRING, timestamp TIMESTAMP_NTZ, temperature DOUBLE, wind_speed DOUBLE, "
+        "precipitation DOUBLE, lat DOUBLE, lon DOUBLE, created_at TIMESTAMP, loads BIGINT"
+    ),
+    "stage.flights_validation_report": "outcome STRING, rows BIGINT",
     "gold.flight_weather_airport_metrics": (
         "airport_name STRING, departure_airport_icao_code STRING, airline_name STRING, "
         "airline_iata_code STRING, total_flights BIGINT, completed_flights BIGINT, "

@@ -86,3 +86,13 @@ def test_airline_name_conflicts(spark):
     assert [(r.airline_iata, r.name_count, r.names, r.rows) for r in rows] == [
         ("HV", 2, ["HARVANE AIRWAYS", "Harvane Airways"], 3)
     ]
+
+
+def test_validation_report_accounts_for_every_row(spark, small_dir):
+    from tarmac.jobs import checks
+    from tarmac.sources.tables import read_source
+
+    report = {r.outcome: r.rows for r in checks.departures_validation_report(spark, small_dir).collect()}
+    assert set(report) <= {"bad_or_future_date", "missing_critical", "early_departure", "repeat", "kept"}
+    assert sum(report.values()) == read_source(spark, small_dir, "departures_raw").count()
+    assert report["kept"] == checks._plan(spark, small_dir, "2025-04-10T12:00:00Z").validated.count()

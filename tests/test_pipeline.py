@@ -145,3 +145,16 @@ def test_layer_tables_create_is_repeatable(spark, small_dir, scratch_dir):
     second = pipeline.layer_tables_create(spark, small_dir, warehouse=scratch_dir).collect()
     assert first == second and all(r.exists for r in first)
     assert {r.layer for r in first} == {"raw", "stage", "gold", "metrics"}
+
+
+def test_full_refresh_stores_quarantines_and_reports(spark, small_dir, scratch_dir):
+    pipeline.full_refresh(spark, small_dir, warehouse=scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    faults = wh.read("raw.departure_payload_quarantine")
+    assert faults.where(F.col("raw_text").isNull()).count() == 0
+    report = {r.outcome: r.rows for r in wh.read("stage.flights_validation_report").collect()}
+    assert sum(report.values()) == wh.read("raw.flights_raw").count()
+    # Stage departures are the kept rows minus those removed as cancelled.
+    assert report["kept"] >= wh.read("stage.flights_cleaned").count()
+    latest = wh.read("stage.weather_latest")
+    assert latest.count() == latest.select("iata", "timestamp").distinct().count()

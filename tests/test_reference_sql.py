@@ -77,6 +77,8 @@ PAIRS = {
     "weather_station_days": (ingest.weather_station_days, ingest_sql.WEATHER_STATION_DAYS_SQL),
     "weather_payload_quarantine": (ingest.weather_payload_quarantine, ingest_sql.WEATHER_PAYLOAD_QUARANTINE_SQL),
     "departures_extract_window": (ingest.departures_extract_window, ingest_sql.DEPARTURES_EXTRACT_WINDOW_SQL),
+    "route_delay_trend": (reports.route_delay_trend, reports_sql.ROUTE_DELAY_TREND_SQL),
+    "weather_station_coverage": (checks.weather_station_coverage, quality_sql.WEATHER_STATION_COVERAGE_SQL),
 }
 # Jobs also checked on the table copy with nulls, repeated rows and keys.
 ODD_CHECKED = [
