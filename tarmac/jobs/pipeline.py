@@ -91,10 +91,18 @@ def metrics_backfill(
     last_day: dt.date = dt.date(2025, 3, 16),
     as_of: AsOf = DEFAULT_AS_OF,
     warehouse: str | None = None,
+    from_stage: bool = False,
 ) -> DataFrame:
-    """Rebuild the gold table for a range of days; other days stay untouched."""
+    """Rebuild the gold table for a range of days; other days stay untouched.
+
+    By default the flight rows are rebuilt from the landed tables (full
+    history); with ``from_stage`` the stage tables of an earlier refresh are
+    read for the range only.
+    """
     wh = open_warehouse(spark, source_dir, warehouse)
     wh.create_layers(["gold.flight_weather_airport_metrics"])
+    if from_stage:
+        return refresh.backfill_from_stage(wh, first_day, last_day)
     plan = StagePlan.from_sources(spark, source_dir, as_of)
     return refresh.backfill_days(wh, plan.flights, first_day, last_day)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -131,9 +132,18 @@ def risk_pipeline() -> Pipeline:
 
 
 def fit_risk_model(features: DataFrame) -> PipelineModel:
-    """Fit on departures with a known outcome outside the held-out days."""
+    """Fit on departures with a known outcome outside the held-out days.
+
+    Fitting passes over the rows many times (indexers, imputer, each solver
+    iteration), so the training rows are kept once instead of recomputing the
+    stage chain on every pass; lost blocks are recomputed from lineage.
+    """
     train = features.where(F.col("late").isNotNull() & ~F.col("held_out"))
-    return risk_pipeline().fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return risk_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:

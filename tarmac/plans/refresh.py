@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.timefmt import utc_instant
 from tarmac.operators import metrics, reports, validation
 from tarmac.operators.enrichment import departures_enriched, departures_with_weather, flight_rows
 from tarmac.operators.weather import is_extreme
@@ -147,3 +148,25 @@ def backfill_days(
     gold = metrics.daily_metrics_unsorted(in_range)
     warehouse.replace_days(gold, GOLD_TABLE, first_day, last_day)
     return metrics.sort_gold(gold)
+
+
+def backfill_from_stage(warehouse: Warehouse, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Rebuild gold days from the stored stage tables of a previous refresh.
+
+    Stage departures already carry imputed times and flags computed over the
+    full history, so only the range is read: the scheduled-time filter and the
+    weather-hour filter (through 00:00 after ``last_day``, the latest rounded
+    hour of the range) reach the Parquet scans as pushed filters.
+    """
+    start = dt.datetime.combine(first_day, dt.time())
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
+    cleaned = warehouse.read("stage.flights_cleaned").where(
+        (F.col("scheduled_departure_time") >= utc_instant(start))
+        & (F.col("scheduled_departure_time") < utc_instant(end))
+    )
+    weather = warehouse.read("stage.weather_cleaned").where(
+        (F.col("observation_time") >= utc_instant(start))
+        & (F.col("observation_time") <= utc_instant(end))
+    )
+    airports = warehouse.read("stage.airports_cleaned")
+    return backfill_days(warehouse, flight_rows(cleaned, weather, airports), first_day, last_day)

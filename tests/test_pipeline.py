@@ -158,3 +158,14 @@ def test_full_refresh_stores_quarantines_and_reports(spark, small_dir, scratch_d
     assert report["kept"] >= wh.read("stage.flights_cleaned").count()
     latest = wh.read("stage.weather_latest")
     assert latest.count() == latest.select("iata", "timestamp").distinct().count()
+
+
+def test_backfill_from_stage_tables_matches_the_refresh(spark, small_dir, scratch_dir):
+    gold = pipeline.full_refresh(spark, small_dir, warehouse=scratch_dir)
+    first, last = dt.date(2025, 3, 20), dt.date(2025, 3, 24)
+    in_range = F.col("flight_day").between(F.lit(first), F.lit(last))
+    expected = _rows(gold.where(in_range))
+    got = pipeline.metrics_backfill(spark, small_dir, first, last, warehouse=scratch_dir, from_stage=True)
+    assert expected and _rows(got) == expected
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(scheduled_departure_time), GreaterThanOrEqual(scheduled_departure_time" in plan
