@@ -43,3 +43,26 @@ def parse_airport_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     text = [_field(c).alias(c) for c in ("airport_name", "city", "country", "iata_code", "icao")]
     numbers = [_field(c).try_cast("double").alias(c) for c in ("latitude", "longitude")]
     return parsed.select(F.col("line_no").cast("bigint"), *text, *numbers)
+
+
+def read_airport_file(spark, path: str, missing_ok: bool = False) -> DataFrame:
+    """Read the airport reference file itself (a headerless CSV text file).
+
+    Lines are numbered in file order with ``monotonically_increasing_id`` (ids
+    increase along each file split; they are unique but not contiguous), then
+    parsed as ``parse_airport_lines`` does. A missing file raises, unless
+    ``missing_ok`` is set, in which case an empty table is returned.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        text = spark.read.text(path)
+    except AnalysisException:
+        if not missing_ok:
+            raise
+        schema = "line_no BIGINT, line STRING"
+        return parse_airport_lines(spark.createDataFrame([], schema))
+    lines = text.select(
+        (F.monotonically_increasing_id() + F.lit(1)).alias("line_no"), F.col("value").alias("line")
+    )
+    return parse_airport_lines(lines)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tarmac.session import configure
-from tarmac.sources.airports_csv import parse_airport_lines
+from tarmac.sources.airports_csv import parse_airport_lines, read_airport_file
 from tarmac.sources.departures_json import (
     departure_payload_faults,
     departures_from_payloads,
@@ -185,3 +187,22 @@ def test_airport_lines_parse(spark):
         1.5,
     )
     assert parse_airport_lines(df).where(F.col("line_no") == 3).first().latitude is None
+
+
+def test_read_airport_file_from_text(spark, scratch_dir):
+    import os
+
+    path = os.path.join(scratch_dir, "airports.dat")
+    # Made-up airport lines written as a headerless CSV file.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('1,"Alpha Field","Town","Land","AAA","XAAA",1.5,2.5,10\n')
+        fh.write('2,"Beta, ""Old"" Strip",\\N,"Land","BBB",,abc,3.0\n')
+    rows = read_airport_file(spark, path).orderBy("line_no").collect()
+    assert [(r.iata_code, r.airport_name, r.city, r.latitude) for r in rows] == [
+        ("AAA", "Alpha Field", "Town", 1.5),
+        ("BBB", 'Beta, "Old" Strip', "\\N", None),
+    ]
+    assert rows[0].line_no < rows[1].line_no
+    assert read_airport_file(spark, os.path.join(scratch_dir, "absent.dat"), missing_ok=True).count() == 0
+    with pytest.raises(Exception):
+        read_airport_file(spark, os.path.join(scratch_dir, "absent.dat")).count()
