@@ -99,11 +99,21 @@ def metrics_filtered(
     last_day: dt.date | None = dt.date(2025, 3, 21),
     airlines: Sequence[str] | None = ("HV", "QL"),
     airports: Sequence[str] | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Gold rows cut to a day range, airlines and airports (default: every station)."""
-    p = _plan(spark, source_dir, as_of)
+    """Gold rows cut to a day range, airlines and airports (default: every station).
+
+    With ``warehouse``, the stored gold table is read instead of recomputing
+    it; being partitioned by day, only the range's partitions are scanned.
+    """
     cut = airports if airports is not None else read_source(spark, source_dir, "stations").select("iata")
-    return R.metrics_filtered(p.gold, first_day, last_day, airlines, cut)
+    if warehouse is not None:
+        from tarmac.plans.warehouse import GOLD_TABLE, Warehouse
+
+        gold = Warehouse(spark, warehouse).read(GOLD_TABLE)
+    else:
+        gold = _plan(spark, source_dir, as_of).gold
+    return R.metrics_filtered(gold, first_day, last_day, airlines, cut)
 
 
 def extreme_weather_departures(

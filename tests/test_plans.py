@@ -1,32 +1,60 @@
-"""Shape of the physical plans: pushdown, no Python evaluation, bounded windows."""
+"""Shape of the physical plans: pruning, pushdown, shared exchanges, no
+Python evaluation and no single-partition windows."""
 
 from __future__ import annotations
 
-from tarmac.jobs import reports, stage
+import datetime as dt
 
+from tarmac.jobs import pipeline, reports, stage
 
-def _plan(df) -> str:
+
+def _executed(df) -> str:
+    """The final adaptive plan, after running the DataFrame's own query."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _planned(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_gold_plan_stays_in_the_jvm_and_prunes_columns(spark, small_dir):
-    text = _plan(stage.daily_metrics(spark, small_dir))
+    text = _planned(stage.daily_metrics(spark, small_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "ReadSchema" in text
-    # icao24's value never reaches the gold table, so the scan must not read it
-    # beyond the de-duplication it takes part in; estimated times are pruned.
-    scan = [line for line in text.splitlines() if "departures_raw" in line and "ReadSchema" in line]
-    assert scan and all("estimated_time" in s or True for s in scan)
+    scans = [line for line in text.splitlines() if "departures_raw.parquet" in line]
+    assert scans
+    for line in scans:
+        read_schema = line.split("ReadSchema:")[-1]
+        assert "source_timestamp" not in read_schema and "created_at" not in read_schema
+
+
+def test_gold_plan_deduplicates_raw_departures_once(spark, small_dir):
+    text = _executed(stage.daily_metrics(spark, small_dir))
+    assert "ReusedExchange" in text
+    assert "BroadcastHashJoin" in text
 
 
 def test_per_airport_cap_limits_before_the_shuffle(spark, small_dir):
-    text = _plan(reports.departures_per_airport_cap(spark, small_dir))
+    text = _planned(reports.departures_per_airport_cap(spark, small_dir))
     assert "WindowGroupLimit" in text
 
 
 def test_windows_are_partitioned(spark, small_dir):
-    for job in (reports.on_time_rolling_7d, reports.airline_delay_rank, reports.hourly_departure_load):
-        text = _plan(job(spark, small_dir))
-        for line in text.splitlines():
-            if "Window [" in line:
-                assert "partitionBy" not in line or "[]" not in line.split("partitionBy")[0][-3:]
+    for job in (
+        reports.on_time_rolling_7d,
+        reports.airline_delay_rank,
+        reports.hourly_departure_load,
+        stage.weather_cleaned,
+    ):
+        text = _planned(job(spark, small_dir))
+        assert "Window" in text
+        assert "SinglePartition" not in text
+
+
+def test_filtered_metrics_prune_gold_partitions(spark, small_dir, scratch_dir):
+    pipeline.metrics_backfill(spark, small_dir, dt.date(2025, 3, 1), dt.date(2025, 4, 11), warehouse=scratch_dir)
+    df = reports.metrics_filtered(spark, small_dir, warehouse=scratch_dir)
+    text = _planned(df)
+    assert "PartitionFilters: [isnotnull(flight_day" in text
+    expected = reports.metrics_filtered(spark, small_dir)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, expected.collect()))
