@@ -149,3 +149,29 @@ def test_gold_invariants(plan):
     )
     assert bad.count() == 0
     assert gold.agg(F.sum("total_flights")).first()[0] == plan.cleaned.count()
+
+
+def test_gold_does_not_depend_on_input_partitioning(spark, small_dir):
+    from tarmac.sources.tables import read_source
+
+    configure(spark)
+    base = StagePlan.from_sources(spark, small_dir)
+    rows = sorted(map(tuple, base.gold.collect()))
+    for parts in (1, 7):
+        spread = StagePlan(
+            departures_raw=read_source(spark, small_dir, "departures_raw").repartition(parts),
+            weather_raw=read_source(spark, small_dir, "weather_raw").repartition(parts),
+            airport_lines=read_source(spark, small_dir, "airport_lines"),
+            as_of=base.as_of,
+        )
+        assert sorted(map(tuple, spread.gold.collect())) == rows
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch_dir):
+    import os
+
+    from tarmac.__main__ import main
+
+    out = os.path.join(scratch_dir, "out")
+    main(["daily_flight_counts", small_dir, "--output", out])
+    assert spark.read.parquet(out).count() > 0
