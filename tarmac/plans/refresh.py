@@ -48,10 +48,12 @@ def load_raw_layer(
     )
     weather = station_day_weather(stations, weather_payloads, run_date)
     parsed = parse_airport_lines(airport_lines)
+    # Flattening, filtering and parsing need no shuffle (only weather's
+    # latest-per-day aggregate does), so only weather keeps its result.
     return [
-        warehouse.replace(flights, "raw.flights_raw"),
+        warehouse.replace(flights, "raw.flights_raw", keep_for_check=False),
         warehouse.replace(weather, "raw.weather_raw"),
-        warehouse.replace(parsed, "raw.airports"),
+        warehouse.replace(parsed, "raw.airports", keep_for_check=False),
     ]
 
 
@@ -97,8 +99,13 @@ def full_refresh(
     warehouse.replace(
         departure_payload_faults(departure_payloads, with_text=True),
         "raw.departure_payload_quarantine",
+        keep_for_check=False,
+    )
+    warehouse.replace(
+        weather_payload_faults(weather_payloads),
+        "raw.weather_payload_quarantine",
+        keep_for_check=False,
     )
-    warehouse.replace(weather_payload_faults(weather_payloads), "raw.weather_payload_quarantine")
     plan = StagePlan(
         departures_raw=warehouse.read("raw.flights_raw"),
         weather_raw=warehouse.read("raw.weather_raw"),

@@ -222,12 +222,15 @@ class Warehouse:
         overwrite: bool,
         dynamic: bool,
         extra_metrics: dict | None = None,
+        keep_for_check: bool = True,
     ) -> WriteResult:
         self._register(table)
         ordered = df.select(*self.columns(table))
-        # Keep the result while the emptiness check runs, so the write reuses
-        # the computed partitions (and shuffle files) instead of recomputing.
-        kept = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+        # For plans with a shuffle, keep the result while the emptiness check
+        # runs, so the write reuses the computed partitions (and shuffle
+        # files) instead of recomputing them. A scan-only plan finds its first
+        # row in the first split, so it is checked without keeping anything.
+        kept = ordered.persist(StorageLevel.MEMORY_AND_DISK) if keep_for_check else ordered
         try:
             if kept.isEmpty():
                 return WriteResult(table, 0, False)
@@ -249,11 +252,16 @@ class Warehouse:
             self.last_metrics = values
             return WriteResult(table, int(values["rows"]), True)
         finally:
-            kept.unpersist()
+            if keep_for_check:
+                kept.unpersist()
 
-    def replace(self, df: DataFrame, table: str) -> WriteResult:
-        """Overwrite ``table`` with ``df``; an empty ``df`` leaves it in place."""
-        return self._write(df, table, overwrite=True, dynamic=False)
+    def replace(self, df: DataFrame, table: str, keep_for_check: bool = True) -> WriteResult:
+        """Overwrite ``table`` with ``df``; an empty ``df`` leaves it in place.
+
+        ``keep_for_check=False`` suits plans without a shuffle (scans,
+        flattening, filters), whose emptiness check is cheap on its own.
+        """
+        return self._write(df, table, overwrite=True, dynamic=False, keep_for_check=keep_for_check)
 
     def append(self, df: DataFrame, table: str) -> WriteResult:
         """Append ``df`` to ``table``; an empty ``df`` writes nothing."""
