@@ -15,80 +15,110 @@ from tarmac.sources.tables import read_source
 AsOf = str | dt.datetime | None
 
 
-def _plan(spark: SparkSession, source_dir: str, as_of: AsOf) -> StagePlan:
+def _plan(spark: SparkSession, source_dir: str, as_of: AsOf, warehouse: str | None = None) -> StagePlan:
+    """The stage chain over the landed tables, or, with ``warehouse``, the
+    stage tables a refresh stored there."""
+    if warehouse is not None:
+        return StagePlan.from_warehouse(spark, warehouse, as_of)
     return StagePlan.from_sources(spark, source_dir, as_of)
 
 
-def delay_by_local_hour(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def delay_by_local_hour(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Delay and punctuality per origin and local hour."""
-    p = _plan(spark, source_dir, as_of)
+    p = _plan(spark, source_dir, as_of, warehouse)
     return R.delay_by_local_hour(p.flights, p.local_tz)
 
 
-def on_time_rolling_7d(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def on_time_rolling_7d(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Seven-day rolling on-time share per origin."""
-    return R.on_time_rolling_7d(_plan(spark, source_dir, as_of).flights)
+    return R.on_time_rolling_7d(_plan(spark, source_dir, as_of, warehouse).flights)
 
 
-def airline_delay_rank(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def airline_delay_rank(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Airlines ranked by mean delay at each origin."""
-    return R.airline_delay_rank(_plan(spark, source_dir, as_of).flights)
+    return R.airline_delay_rank(_plan(spark, source_dir, as_of, warehouse).flights)
 
 
-def weekend_performance(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def weekend_performance(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Weekend against weekday punctuality per origin."""
-    return R.weekend_performance(_plan(spark, source_dir, as_of).flights)
+    return R.weekend_performance(_plan(spark, source_dir, as_of, warehouse).flights)
 
 
-def delay_breakdown(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def delay_breakdown(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Delay by airline, origin, day, weekday and part of day, with a total."""
-    p = _plan(spark, source_dir, as_of)
+    p = _plan(spark, source_dir, as_of, warehouse)
     return R.delay_breakdown(p.flights, p.local_tz)
 
 
 def peak_delay_days(
-    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, k: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    as_of: AsOf = DEFAULT_AS_OF,
+    k: int = 5,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The k days with the highest mean delay."""
-    return R.peak_delay_days(_plan(spark, source_dir, as_of).flights, k)
+    return R.peak_delay_days(_plan(spark, source_dir, as_of, warehouse).flights, k)
 
 
-def on_time_trend(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def on_time_trend(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Weekly on-time share per airline and per origin."""
-    return R.on_time_trend(_plan(spark, source_dir, as_of).flights)
+    return R.on_time_trend(_plan(spark, source_dir, as_of, warehouse).flights)
 
 
-def weather_delay_impact(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def weather_delay_impact(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Punctuality in extreme against normal weather."""
-    return R.weather_delay_impact(_plan(spark, source_dir, as_of).flights)
+    return R.weather_delay_impact(_plan(spark, source_dir, as_of, warehouse).flights)
 
 
 def weather_delay_correlation(
-    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
 ) -> DataFrame:
     """Correlation of delay with each weather reading."""
-    return R.weather_delay_correlation(_plan(spark, source_dir, as_of).flights)
+    return R.weather_delay_correlation(_plan(spark, source_dir, as_of, warehouse).flights)
 
 
-def daily_weather_summary(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def daily_weather_summary(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Flight-weighted mean weather per UTC day."""
-    return R.daily_weather_summary(_plan(spark, source_dir, as_of).flights)
+    return R.daily_weather_summary(_plan(spark, source_dir, as_of, warehouse).flights)
 
 
-def day_night_performance(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def day_night_performance(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Night against other departures per airline."""
-    return R.day_night_performance(_plan(spark, source_dir, as_of).flights)
+    return R.day_night_performance(_plan(spark, source_dir, as_of, warehouse).flights)
 
 
-def delay_by_weekday(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def delay_by_weekday(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Delay and punctuality per local weekday and airline."""
-    p = _plan(spark, source_dir, as_of)
+    p = _plan(spark, source_dir, as_of, warehouse)
     return R.delay_by_weekday(p.flights, p.local_tz)
 
 
-def weather_impact_scores(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def weather_impact_scores(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Flight-weighted mean weather and mean delay per airline."""
-    return R.weather_impact_scores(_plan(spark, source_dir, as_of).flights)
+    return R.weather_impact_scores(_plan(spark, source_dir, as_of, warehouse).flights)
 
 
 def metrics_filtered(
@@ -112,83 +142,109 @@ def metrics_filtered(
 
         gold = Warehouse(spark, warehouse).read(GOLD_TABLE)
     else:
-        gold = _plan(spark, source_dir, as_of).gold
+        gold = _plan(spark, source_dir, as_of, warehouse).gold
     return R.metrics_filtered(gold, first_day, last_day, airlines, cut)
 
 
 def extreme_weather_departures(
-    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
 ) -> DataFrame:
     """Weather-matched departures that left in extreme weather."""
     from tarmac.operators.weather import is_extreme
     from pyspark.sql import functions as F
 
-    ww = _plan(spark, source_dir, as_of).with_weather
+    ww = _plan(spark, source_dir, as_of, warehouse).with_weather
     return ww.where(is_extreme(F.col("temperature_celsius"), F.col("wind_speed_kph")))
 
 
-def daily_flight_counts(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def daily_flight_counts(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Stage departures per UTC day."""
-    return R.daily_flight_counts(_plan(spark, source_dir, as_of).cleaned)
+    return R.daily_flight_counts(_plan(spark, source_dir, as_of, warehouse).cleaned)
 
 
-def delay_by_airline(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def delay_by_airline(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Mean delay per airline IATA code."""
-    return R.delay_by_airline(_plan(spark, source_dir, as_of).cleaned)
+    return R.delay_by_airline(_plan(spark, source_dir, as_of, warehouse).cleaned)
 
 
-def flights_per_airport_day(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def flights_per_airport_day(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Stage departures per origin and UTC day."""
-    return R.flights_per_airport_day(_plan(spark, source_dir, as_of).cleaned)
+    return R.flights_per_airport_day(_plan(spark, source_dir, as_of, warehouse).cleaned)
 
 
 def top_delayed_routes(
-    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, k: int = 10
+    spark: SparkSession,
+    source_dir: str,
+    as_of: AsOf = DEFAULT_AS_OF,
+    k: int = 10,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The k routes with the highest mean delay."""
-    return R.top_delayed_routes(_plan(spark, source_dir, as_of).cleaned, k)
+    return R.top_delayed_routes(_plan(spark, source_dir, as_of, warehouse).cleaned, k)
 
 
-def route_delay_stats(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def route_delay_stats(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Exact delay distribution per route."""
-    return R.route_delay_stats(_plan(spark, source_dir, as_of).cleaned)
+    return R.route_delay_stats(_plan(spark, source_dir, as_of, warehouse).cleaned)
 
 
 def route_delay_percentiles_approx(
-    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
 ) -> DataFrame:
     """Approximate median and p90 delay per route."""
-    return R.route_delay_percentiles_approx(_plan(spark, source_dir, as_of).cleaned)
+    return R.route_delay_percentiles_approx(_plan(spark, source_dir, as_of, warehouse).cleaned)
 
 
-def distinct_routes_approx(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def distinct_routes_approx(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Approximate distinct routes and flight numbers per airline and day."""
-    return R.distinct_routes_approx(_plan(spark, source_dir, as_of).cleaned)
+    return R.distinct_routes_approx(_plan(spark, source_dir, as_of, warehouse).cleaned)
 
 
-def delay_histogram(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def delay_histogram(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Departures per delay band and origin."""
-    return R.delay_histogram(_plan(spark, source_dir, as_of).cleaned)
+    return R.delay_histogram(_plan(spark, source_dir, as_of, warehouse).cleaned)
 
 
-def hourly_departure_load(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def hourly_departure_load(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Departures per origin and UTC hour, busiest hours ranked."""
-    return R.hourly_departure_load(_plan(spark, source_dir, as_of).cleaned)
+    return R.hourly_departure_load(_plan(spark, source_dir, as_of, warehouse).cleaned)
 
 
 def departures_per_airport_cap(
-    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, n: int = 50
+    spark: SparkSession,
+    source_dir: str,
+    as_of: AsOf = DEFAULT_AS_OF,
+    n: int = 50,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The earliest n departures per origin."""
-    return R.departures_per_airport_cap(_plan(spark, source_dir, as_of).cleaned, n)
+    return R.departures_per_airport_cap(_plan(spark, source_dir, as_of, warehouse).cleaned, n)
 
 
-def unknown_airport_codes(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def unknown_airport_codes(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Departure codes that no airport line lists."""
-    p = _plan(spark, source_dir, as_of)
+    p = _plan(spark, source_dir, as_of, warehouse)
     return R.unknown_airport_codes(p.cleaned, p.airports)
 
 
-def route_delay_trend(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def route_delay_trend(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Weekly flights, mean and median delay per route."""
-    return R.route_delay_trend(_plan(spark, source_dir, as_of).cleaned)
+    return R.route_delay_trend(_plan(spark, source_dir, as_of, warehouse).cleaned)

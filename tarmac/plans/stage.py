@@ -30,6 +30,9 @@ class StagePlan:
     as_of: dt.datetime
     local_tz: str = LOCAL_TZ
     airports_parsed: DataFrame | None = None
+    stored_cleaned: DataFrame | None = None
+    stored_weather: DataFrame | None = None
+    stored_airports: DataFrame | None = None
 
     @classmethod
     def from_sources(
@@ -43,6 +46,30 @@ class StagePlan:
             as_of=parse_as_of(as_of),
         )
 
+    @classmethod
+    def from_warehouse(
+        cls, spark: SparkSession, root: str, as_of: str | dt.datetime | None = DEFAULT_AS_OF
+    ) -> "StagePlan":
+        """Start from the stage tables a refresh stored under ``root``.
+
+        Reports then read stored, column-pruned stage tables instead of
+        re-running validation, imputation and weather cleaning.
+        """
+        from tarmac.plans.warehouse import Warehouse
+
+        configure(spark)
+        wh = Warehouse(spark, root)
+        return cls(
+            departures_raw=wh.read("raw.flights_raw"),
+            weather_raw=wh.read("raw.weather_raw"),
+            airport_lines=None,
+            airports_parsed=wh.read("raw.airports"),
+            as_of=parse_as_of(as_of),
+            stored_cleaned=wh.read("stage.flights_cleaned"),
+            stored_weather=wh.read("stage.weather_cleaned"),
+            stored_airports=wh.read("stage.airports_cleaned"),
+        )
+
     @cached_property
     def validated(self) -> DataFrame:
         return validation.validated_departures(self.departures_raw, self.as_of, self.local_tz)
@@ -53,10 +80,14 @@ class StagePlan:
 
     @cached_property
     def cleaned(self) -> DataFrame:
+        if self.stored_cleaned is not None:
+            return self.stored_cleaned.select(*cleaning.CLEANED_COLUMNS)
         return self.cleaned_marked.select(*cleaning.CLEANED_COLUMNS)
 
     @cached_property
     def weather(self) -> DataFrame:
+        if self.stored_weather is not None:
+            return self.stored_weather.select(*weather.WEATHER_CLEANED_COLUMNS)
         return weather.cleaned_weather(self.weather_raw, self.as_of)
 
     @cached_property
@@ -67,6 +98,8 @@ class StagePlan:
 
     @cached_property
     def airports(self) -> DataFrame:
+        if self.stored_airports is not None:
+            return self.stored_airports.select(*airports_ops.AIRPORTS_CLEANED_COLUMNS)
         return airports_ops.cleaned_airports(self.raw_airports, self.as_of)
 
     @cached_property

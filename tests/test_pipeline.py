@@ -169,3 +169,24 @@ def test_backfill_from_stage_tables_matches_the_refresh(spark, small_dir, scratc
     assert expected and _rows(got) == expected
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(scheduled_departure_time), GreaterThanOrEqual(scheduled_departure_time" in plan
+
+
+def test_reports_from_stored_stage_tables(spark, small_dir, scratch_dir):
+    from tarmac.jobs import reports
+    from tarmac.plans.stage import StagePlan
+
+    pipeline.full_refresh(spark, small_dir, warehouse=scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    raw = wh.read("raw.flights_raw")
+    fresh = StagePlan(
+        departures_raw=raw,
+        weather_raw=wh.read("raw.weather_raw"),
+        airport_lines=None,
+        airports_parsed=wh.read("raw.airports"),
+        as_of=StagePlan.from_sources(spark, small_dir).as_of,
+    )
+    from tarmac.operators import reports as R
+
+    for job, op in ((reports.delay_breakdown, R.delay_breakdown), (reports.weather_delay_impact, R.weather_delay_impact)):
+        stored = _rows(job(spark, small_dir, warehouse=scratch_dir))
+        assert stored == _rows(op(fresh.flights))
