@@ -267,9 +267,11 @@ class Warehouse:
         """Append ``df`` to ``table``; an empty ``df`` writes nothing."""
         return self._write(df, table, overwrite=False, dynamic=False)
 
-    def replace_partitions(self, df: DataFrame, table: str) -> WriteResult:
+    def replace_partitions(
+        self, df: DataFrame, table: str, keep_for_check: bool = True
+    ) -> WriteResult:
         """Replace the partitions present in ``df``; other partitions stay."""
-        return self._write(df, table, overwrite=True, dynamic=True)
+        return self._write(df, table, overwrite=True, dynamic=True, keep_for_check=keep_for_check)
 
     def clear_days(self, table: str, days: Iterable[dt.date]) -> None:
         """Empty the given day partitions of a day-partitioned table."""
