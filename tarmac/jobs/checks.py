@@ -87,18 +87,24 @@ def table_profiles(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_A
     return out
 
 
-def table_previews(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The first five rows of each raw and stage table, ordered by its first columns."""
+def table_previews(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The first five rows of each raw and stage table, ordered by its first
+    columns, as (table_name, position, row as JSON text)."""
     p = _plan(spark, source_dir, as_of)
-    return {
-        "departures_raw": Q.table_preview(p.departures_raw),
-        "weather_raw": Q.table_preview(p.weather_raw),
-        "airports_raw": Q.table_preview(p.raw_airports),
-        "departures_cleaned": Q.table_preview(p.cleaned),
-        "weather_cleaned": Q.table_preview(p.weather),
-        "airports_cleaned": Q.table_preview(p.airports),
-        "departures_enriched": Q.table_preview(p.enriched),
+    tables = {
+        "departures_raw": p.departures_raw,
+        "weather_raw": p.weather_raw,
+        "airports_raw": p.raw_airports,
+        "departures_cleaned": p.cleaned,
+        "weather_cleaned": p.weather,
+        "airports_cleaned": p.airports,
+        "departures_enriched": p.enriched,
     }
+    out = None
+    for name, df in tables.items():
+        part = Q.table_preview_rows(df, name)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def metrics_reconciliation(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -111,8 +111,13 @@ def rejection_reason(as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> Column:
 
 
 def tag_departures(raw: DataFrame, as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> DataFrame:
-    """Raw rows with their normalised business columns and a ``reason`` column."""
-    return _normalized(raw).withColumn("reason", rejection_reason(as_of, local_tz))
+    """Raw rows with their normalised business columns and a ``reason`` column.
+
+    Column names are normalised first, so header variants such as
+    ``" Flight Number"`` are accepted.
+    """
+    named = normalize_column_names(raw)
+    return _normalized(named).withColumn("reason", rejection_reason(as_of, local_tz))
 
 
 def validated_departures(

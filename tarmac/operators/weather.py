@@ -96,7 +96,10 @@ def cleaned_weather(weather_raw: DataFrame, as_of: dt.datetime) -> DataFrame:
 
     Leading gaps stay NULL and missing hours are not created.
     """
-    latest = latest_reading_per_hour(weather_raw, F.col("iata"))
+    from tarmac.operators.validation import normalize_column_names
+
+    named = normalize_column_names(weather_raw)
+    latest = latest_reading_per_hour(named, F.col("iata"))
     wind = F.col("w.wind_speed")
     base = latest.select(
         F.col("k").alias("airport_iata_code"),
