@@ -72,8 +72,17 @@ def normalize_column_names(df: DataFrame, hyphens: bool = False) -> DataFrame:
     return df.toDF(*[norm(c) for c in df.columns])
 
 
-def _normalized(raw: DataFrame) -> DataFrame:
-    """Business columns under stage names: times parsed, text trimmed, ids upper-cased."""
+# Text a missing value turns into when values are stringified before cleaning.
+STRINGIFIED_NULL = "None"
+
+
+def _normalized(raw: DataFrame, stringify_nulls: bool = False) -> DataFrame:
+    """Business columns under stage names: times parsed, text trimmed, ids upper-cased.
+
+    With ``stringify_nulls``, missing text becomes the text ``'None'`` before
+    cleaning (``'NONE'`` once upper-cased), as a string conversion that runs
+    before NULL handling would leave it.
+    """
     cols: dict[str, Column] = {}
     for src, dst in STAGE_NAMES.items():
         c = F.col(src)
@@ -82,6 +91,8 @@ def _normalized(raw: DataFrame) -> DataFrame:
         elif dst in TIME_COLUMNS:
             c = parse_iso_utc(c)
         else:
+            if stringify_nulls:
+                c = F.coalesce(c, F.lit(STRINGIFIED_NULL))
             c = trim_unicode(c)
             if dst in UPPER_COLUMNS:
                 c = F.upper(c)
@@ -90,7 +101,9 @@ def _normalized(raw: DataFrame) -> DataFrame:
     return raw.select(*cols.values(), F.struct(*raw.columns).alias("_raw"))
 
 
-def rejection_reason(as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> Column:
+def rejection_reason(
+    as_of: dt.datetime, local_tz: str = LOCAL_TZ, stringify_nulls: bool = False
+) -> Column:
     """First failed rule of a normalised row, NULL when the row is valid.
 
     Trimming and upper-casing keep NULLs as NULL and never make one, so the
@@ -100,8 +113,9 @@ def rejection_reason(as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> Column:
     local_run_date = F.to_date(local_clock(utc_instant(as_of), local_tz))
     date = F.col("flight_date")
     missing = F.col("scheduled_departure_time").isNull()
-    for c in ("flight_number", "est_departure_icao", "est_arrival_icao"):
-        missing = missing | F.col(f"_raw.{c}").isNull()
+    if not stringify_nulls:
+        for c in ("flight_number", "est_departure_icao", "est_arrival_icao"):
+            missing = missing | F.col(f"_raw.{c}").isNull()
     early = F.col("actual_departure_time") < F.col("scheduled_departure_time")
     return (
         F.when(date.isNull() | (date > local_run_date), REASONS[0])
@@ -110,30 +124,42 @@ def rejection_reason(as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> Column:
     )
 
 
-def tag_departures(raw: DataFrame, as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> DataFrame:
+def tag_departures(
+    raw: DataFrame, as_of: dt.datetime, local_tz: str = LOCAL_TZ, stringify_nulls: bool = False
+) -> DataFrame:
     """Raw rows with their normalised business columns and a ``reason`` column.
 
     Column names are normalised first, so header variants such as
     ``" Flight Number"`` are accepted.
     """
     named = normalize_column_names(raw)
-    return _normalized(named).withColumn("reason", rejection_reason(as_of, local_tz))
+    reason = rejection_reason(as_of, local_tz, stringify_nulls)
+    return _normalized(named, stringify_nulls).withColumn("reason", reason)
 
 
 def validated_departures(
-    raw: DataFrame, as_of: dt.datetime, local_tz: str = LOCAL_TZ
+    raw: DataFrame,
+    as_of: dt.datetime,
+    local_tz: str = LOCAL_TZ,
+    stringify_nulls: bool = False,
+    compare_load_columns: bool = False,
 ) -> DataFrame:
     """Validated departures: one row per distinct business-column combination.
 
     Missing airline names and IATA codes become ``'undefined'``;
-    ``created_at`` and ``updated_at`` are the run instant.
+    ``created_at`` and ``updated_at`` are the run instant. With
+    ``compare_load_columns``, rows must also agree on their load time and
+    source stamp to count as repeats, so each landing of a flight is kept.
     """
-    ok = tag_departures(raw, as_of, local_tz).where(F.col("reason").isNull())
+    tagged = tag_departures(raw, as_of, local_tz, stringify_nulls)
+    ok = tagged.where(F.col("reason").isNull())
+    load = [F.col("_raw.created_at").alias("_load_at"), F.col("_raw.source_timestamp").alias("_load_ts")]
     filled = ok.select(
         *[
             F.coalesce(F.col(c), F.lit(MISSING_AIRLINE)).alias(c) if c in DEFAULTED_COLUMNS else c
             for c in BUSINESS_COLUMNS
-        ]
+        ],
+        *(load if compare_load_columns else []),
     )
     # Hash aggregate with a map-side partial step: repeated copies collapse
     # before the shuffle, however many of them land.

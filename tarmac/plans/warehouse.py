@@ -26,7 +26,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Column definitions of every layer table (Spark SQL DDL).
+# Column definitions of every layer table (Spark SQL DDL). Audit times
+# default to the time of the insert when a writer leaves them out.
 TABLE_DDL: dict[str, str] = {
     "raw.flights_raw": (
         "flight_number STRING, flight_date STRING, icao24 STRING, est_departure_icao STRING, "
@@ -48,18 +49,21 @@ TABLE_DDL: dict[str, str] = {
         "departure_airport_icao STRING, arrival_airport_icao STRING, "
         "scheduled_departure_time TIMESTAMP, estimated_departure_time TIMESTAMP, "
         "actual_departure_time TIMESTAMP, airline_name STRING, airline_icao_code STRING, "
-        "airline_iata_code STRING, created_at TIMESTAMP, updated_at TIMESTAMP, "
+        "airline_iata_code STRING, created_at TIMESTAMP DEFAULT current_timestamp(), "
+        "updated_at TIMESTAMP DEFAULT current_timestamp(), "
         "is_weekend BOOLEAN, is_night_flight BOOLEAN, is_morning_flight BOOLEAN, "
         "rounded_scheduled_hour TIMESTAMP"
     ),
     "stage.weather_cleaned": (
         "observation_time TIMESTAMP, temperature_celsius DOUBLE, wind_speed_kph DOUBLE, "
-        "precipitation_mm DOUBLE, latitude DOUBLE, longitude DOUBLE, created_at TIMESTAMP, "
-        "source_timestamp STRING, airport_iata_code STRING, updated_at TIMESTAMP"
+        "precipitation_mm DOUBLE, latitude DOUBLE, longitude DOUBLE, "
+        "created_at TIMESTAMP DEFAULT current_timestamp(), source_timestamp STRING, "
+        "airport_iata_code STRING, updated_at TIMESTAMP DEFAULT current_timestamp()"
     ),
     "stage.airports_cleaned": (
         "line_no BIGINT, airport_name STRING, city STRING, country STRING, iata_code STRING, "
-        "latitude DOUBLE, longitude DOUBLE, created_at TIMESTAMP, updated_at TIMESTAMP"
+        "latitude DOUBLE, longitude DOUBLE, created_at TIMESTAMP DEFAULT current_timestamp(), "
+        "updated_at TIMESTAMP DEFAULT current_timestamp()"
     ),
     "stage.flights_enriched": (
         "flight_number STRING, flight_date DATE, flight_icao STRING, "
@@ -273,6 +277,12 @@ class Warehouse:
         """Replace the partitions present in ``df``; other partitions stay."""
         return self._write(df, table, overwrite=True, dynamic=True, keep_for_check=keep_for_check)
 
+    def insert_select(self, table: str, select_sql: str) -> None:
+        """Append the rows of a SELECT statement to ``table``, by position."""
+        self._register(table)
+        self.spark.sql(f"INSERT INTO {table} {select_sql}")
+        self.spark.catalog.refreshTable(table)
+
     def clear_days(self, table: str, days: Iterable[dt.date]) -> None:
         """Empty the given day partitions of a day-partitioned table."""
         self._register(table)

@@ -175,3 +175,21 @@ def test_command_line_runs_a_job(spark, small_dir, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     main(["daily_flight_counts", small_dir, "--output", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_literal_null_text_and_load_column_options(spark):
+    configure(spark)
+    raw = spark.createDataFrame(FLIGHTS, RAW_SCHEMA)
+    from tarmac.operators.validation import validated_departures
+
+    default = {r.flight_number for r in validated_departures(raw, AS_OF).collect()}
+    assert None not in default
+    literal = validated_departures(raw, AS_OF, stringify_nulls=True).collect()
+    numbers = sorted(r.flight_number for r in literal)
+    # The missing flight number survives as the text NONE; the missing airline
+    # of ZZ9 stays as the text None instead of 'undefined'.
+    assert "NONE" in numbers
+    assert next(r for r in literal if r.flight_number == "ZZ9").airline_iata_code == "None"
+    repeats = validated_departures(raw, AS_OF, compare_load_columns=True).collect()
+    assert [r.flight_number for r in repeats].count("AF2") == 2
+    assert [r.flight_number for r in validated_departures(raw, AS_OF).collect()].count("AF2") == 1

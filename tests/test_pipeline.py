@@ -190,3 +190,18 @@ def test_reports_from_stored_stage_tables(spark, small_dir, scratch_dir):
     for job, op in ((reports.delay_breakdown, R.delay_breakdown), (reports.weather_delay_impact, R.weather_delay_impact)):
         stored = _rows(job(spark, small_dir, warehouse=scratch_dir))
         assert stored == _rows(op(fresh.flights))
+
+
+def test_insert_select_appends_and_defaults_fill_audit_times(spark, scratch_dir):
+    configure(spark)
+    wh = Warehouse(spark, scratch_dir)
+    wh.create_layers(["metrics.daily_flight_counts", "stage.airports_cleaned"])
+    wh.insert_select("metrics.daily_flight_counts", "SELECT DATE'2025-03-01', 3")
+    wh.insert_select("metrics.daily_flight_counts", "SELECT DATE'2025-03-02', 4")
+    assert sorted(r.flight_count for r in wh.read("metrics.daily_flight_counts").collect()) == [3, 4]
+    spark.sql(
+        "INSERT INTO stage.airports_cleaned (line_no, airport_name, city, country, iata_code, "
+        "latitude, longitude) VALUES (1, 'Made-up Field', 'Town', 'Land', 'MUF', 1.0, 2.0)"
+    )
+    row = wh.read("stage.airports_cleaned").first()
+    assert row.created_at is not None and row.updated_at is not None
