@@ -129,7 +129,12 @@ def full_refresh(
     weather = warehouse.read("stage.weather_cleaned")
     airports = warehouse.read("stage.airports_cleaned")
     with_weather = departures_with_weather(cleaned, weather)
-    warehouse.replace(departures_enriched(with_weather, plan.raw_airports), "stage.flights_enriched")
+    # Rows carrying a temperature are counted while the wide table is written.
+    warehouse.replace(
+        departures_enriched(with_weather, plan.raw_airports),
+        "stage.flights_enriched",
+        extra_metrics={"weather_matched": F.count("temperature_celsius")},
+    )
     flights = flight_rows(cleaned, weather, airports)
     gold = metrics.daily_metrics_unsorted(flights)
     warehouse.replace_days(gold, GOLD_TABLE)

@@ -18,6 +18,7 @@ Writes follow three modes:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -138,6 +139,8 @@ PARTITIONS: dict[str, str] = {
     "stage.flights_merged": "flight_date",
 }
 GOLD_TABLE = "gold.flight_weather_airport_metrics"
+
+log = logging.getLogger("tarmac.warehouse")
 LAYERS = ("raw", "stage", "gold", "metrics")
 
 
@@ -237,6 +240,7 @@ class Warehouse:
         kept = ordered.persist(StorageLevel.MEMORY_AND_DISK) if keep_for_check else ordered
         try:
             if kept.isEmpty():
+                log.warning("kept %s as it was: the new result is empty", table)
                 return WriteResult(table, 0, False)
             observed = Observation(f"rows_{table.replace('.', '_')}")
             metrics = [F.count(F.lit(1)).alias("rows")]
@@ -254,18 +258,34 @@ class Warehouse:
             self.spark.catalog.refreshTable(table)
             values = observed.get
             self.last_metrics = values
+            log.info("wrote %s: %s", table, values)
             return WriteResult(table, int(values["rows"]), True)
         finally:
             if keep_for_check:
                 kept.unpersist()
 
-    def replace(self, df: DataFrame, table: str, keep_for_check: bool = True) -> WriteResult:
+    def replace(
+        self,
+        df: DataFrame,
+        table: str,
+        keep_for_check: bool = True,
+        extra_metrics: dict | None = None,
+    ) -> WriteResult:
         """Overwrite ``table`` with ``df``; an empty ``df`` leaves it in place.
 
         ``keep_for_check=False`` suits plans without a shuffle (scans,
         flattening, filters), whose emptiness check is cheap on its own.
+        ``extra_metrics`` are aggregates observed while writing (see
+        ``last_metrics``).
         """
-        return self._write(df, table, overwrite=True, dynamic=False, keep_for_check=keep_for_check)
+        return self._write(
+            df,
+            table,
+            overwrite=True,
+            dynamic=False,
+            extra_metrics=extra_metrics,
+            keep_for_check=keep_for_check,
+        )
 
     def append(self, df: DataFrame, table: str) -> WriteResult:
         """Append ``df`` to ``table``; an empty ``df`` writes nothing."""

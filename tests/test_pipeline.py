@@ -205,3 +205,14 @@ def test_insert_select_appends_and_defaults_fill_audit_times(spark, scratch_dir)
     )
     row = wh.read("stage.airports_cleaned").first()
     assert row.created_at is not None and row.updated_at is not None
+
+
+def test_refresh_reports_weather_matches_while_writing(spark, small_dir, scratch_dir, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="tarmac.warehouse"):
+        pipeline.full_refresh(spark, small_dir, warehouse=scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    matched = wh.read("stage.flights_enriched").where(F.col("temperature_celsius").isNotNull()).count()
+    lines = [r.getMessage() for r in caplog.records if "stage.flights_enriched" in r.getMessage()]
+    assert lines and f"'weather_matched': {matched}" in lines[-1]
