@@ -96,7 +96,9 @@ SELECT iata, hour, count(*) OVER (PARTITION BY iata, island) AS missing_run FROM
 
 CHECK_SCHEMA_SQL = """
 SELECT false AS passed, CAST([] AS VARCHAR[]) AS missing,
-  ['airline_icao_code', 'airline_name', 'created_at', 'estimated_departure_time', 'flight_date', 'flight_icao', 'is_morning_flight', 'is_night_flight', 'is_weekend', 'rounded_scheduled_hour', 'updated_at'] AS extra
+  ['airline_icao_code', 'airline_name', 'created_at', 'estimated_departure_time',
+   'flight_date', 'flight_icao', 'is_morning_flight', 'is_night_flight', 'is_weekend',
+   'rounded_scheduled_hour', 'updated_at'] AS extra
 """
 
 WEATHER_STATION_COVERAGE_SQL = f"""

@@ -63,7 +63,9 @@ def write_results_frame(spark: SparkSession, results: Sequence[WriteResult]) ->
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT, replaced BOOLEAN")
 
 
-def publish_metrics_tables(warehouse: Warehouse, cleaned: DataFrame, flights: DataFrame, with_weather: DataFrame) -> list[WriteResult]:
+def publish_metrics_tables(
+    warehouse: Warehouse, cleaned: DataFrame, flights: DataFrame, with_weather: DataFrame
+) -> list[WriteResult]:
     """The metrics-layer tables, each replaced."""
     extreme = with_weather.where(
         is_extreme(F.col("temperature_celsius"), F.col("wind_speed_kph"))
