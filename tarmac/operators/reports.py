@@ -425,6 +425,12 @@ def departures_per_airport_cap(cleaned: DataFrame, n: int = 50) -> DataFrame:
     shuffle, so each task forwards at most ``n`` rows per origin and a busy
     origin never sorts all of its departures in one task.
     """
+    # The partial limit is only planned for n up to this threshold, so it is
+    # raised for larger caps (the plan is optimized when an action runs).
+    conf = cleaned.sparkSession.conf
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if n > int(conf.get(key, "1000")):
+        conf.set(key, str(n))
     order = Window.partitionBy("departure_airport_icao").orderBy(
         "scheduled_departure_time", "flight_number", "flight_date"
     )

@@ -58,3 +58,12 @@ def test_filtered_metrics_prune_gold_partitions(spark, small_dir, scratch_dir):
     assert "PartitionFilters: [isnotnull(flight_day" in text
     expected = reports.metrics_filtered(spark, small_dir)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_large_caps_keep_the_partial_limit(spark, small_dir):
+    df = reports.departures_per_airport_cap(spark, small_dir, n=1500)
+    assert "WindowGroupLimit" in _planned(df)
+    counts = {r[0]: r[1] for r in df.groupBy("departure_airport_icao").count().collect()}
+    cleaned = stage.departures_cleaned(spark, small_dir)
+    expected = {r[0]: min(r[1], 1500) for r in cleaned.groupBy("departure_airport_icao").count().collect()}
+    assert counts == expected
