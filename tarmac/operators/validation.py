@@ -153,7 +153,10 @@ def validated_departures(
     """
     tagged = tag_departures(raw, as_of, local_tz, stringify_nulls)
     ok = tagged.where(F.col("reason").isNull())
-    load = [F.col("_raw.created_at").alias("_load_at"), F.col("_raw.source_timestamp").alias("_load_ts")]
+    load = [
+        F.col("_raw.created_at").alias("_load_at"),
+        F.col("_raw.source_timestamp").alias("_load_ts"),
+    ]
     filled = ok.select(
         *[
             F.coalesce(F.col(c), F.lit(MISSING_AIRLINE)).alias(c) if c in DEFAULTED_COLUMNS else c
