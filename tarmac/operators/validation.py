@@ -152,6 +152,13 @@ def validated_departures(
     source stamp to count as repeats, so each landing of a flight is kept.
     """
     tagged = tag_departures(raw, as_of, local_tz, stringify_nulls)
+    return validated_from_tagged(tagged, as_of, compare_load_columns)
+
+
+def validated_from_tagged(
+    tagged: DataFrame, as_of: dt.datetime, compare_load_columns: bool = False
+) -> DataFrame:
+    """``validated_departures`` from rows already tagged by ``tag_departures``."""
     ok = tagged.where(F.col("reason").isNull())
     load = [
         F.col("_raw.created_at").alias("_load_at"),
@@ -174,7 +181,11 @@ def validated_departures(
 
 def rejected_departures(raw: DataFrame, as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> DataFrame:
     """Raw rows dropped by a validation rule, as stored, with the first failed rule."""
-    tagged = tag_departures(raw, as_of, local_tz)
+    return rejected_from_tagged(tag_departures(raw, as_of, local_tz))
+
+
+def rejected_from_tagged(tagged: DataFrame) -> DataFrame:
+    """``rejected_departures`` from rows already tagged by ``tag_departures``."""
     return tagged.where(F.col("reason").isNotNull()).select("_raw.*", "reason")
 
 
@@ -186,10 +197,15 @@ def validation_report(raw: DataFrame, as_of: dt.datetime, local_tz: str = LOCAL_
     the raw row count.
     """
     tagged = tag_departures(raw, as_of, local_tz)
+    return report_from_tagged(tagged, validated_from_tagged(tagged, as_of))
+
+
+def report_from_tagged(tagged: DataFrame, validated: DataFrame) -> DataFrame:
+    """``validation_report`` from tagged rows and the validated rows made from them."""
     per_reason = tagged.groupBy(F.coalesce("reason", F.lit("valid")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    kept = validated_departures(raw, as_of, local_tz).agg(
+    kept = validated.agg(
         F.lit("kept").alias("outcome"), F.count(F.lit(1)).alias("rows")
     )
     counts = per_reason.unionByName(kept)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,23 +109,27 @@ def full_refresh(
         "raw.weather_payload_quarantine",
         keep_for_check=False,
     )
+    raw_flights = warehouse.read("raw.flights_raw")
+    # Raw departures are parsed and tagged once; the quarantine, the
+    # validation report and the stage table all read the kept tagged rows.
+    tagged = validation.tag_departures(raw_flights, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     plan = StagePlan(
-        departures_raw=warehouse.read("raw.flights_raw"),
+        departures_raw=raw_flights,
         weather_raw=warehouse.read("raw.weather_raw"),
         airport_lines=None,
         airports_parsed=warehouse.read("raw.airports"),
         as_of=as_of,
+        tagged=tagged,
     )
     warehouse.replace(
-        validation.rejected_departures(plan.departures_raw, as_of, plan.local_tz),
-        "stage.flights_quarantine",
+        validation.rejected_from_tagged(tagged), "stage.flights_quarantine", keep_for_check=False
     )
     warehouse.replace(
-        validation.validation_report(plan.departures_raw, as_of, plan.local_tz),
-        "stage.flights_validation_report",
+        validation.report_from_tagged(tagged, plan.validated), "stage.flights_validation_report"
     )
     warehouse.replace(weather_latest_per_hour(plan.weather_raw), "stage.weather_latest")
     warehouse.replace(plan.cleaned, "stage.flights_cleaned")
+    tagged.unpersist()
     warehouse.replace(plan.weather, "stage.weather_cleaned")
     warehouse.replace(plan.airports, "stage.airports_cleaned")
     cleaned = warehouse.read("stage.flights_cleaned")

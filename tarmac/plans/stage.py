@@ -33,6 +33,7 @@ class StagePlan:
     stored_cleaned: DataFrame | None = None
     stored_weather: DataFrame | None = None
     stored_airports: DataFrame | None = None
+    tagged: DataFrame | None = None
 
     @classmethod
     def from_sources(
@@ -72,6 +73,8 @@ class StagePlan:
 
     @cached_property
     def validated(self) -> DataFrame:
+        if self.tagged is not None:
+            return validation.validated_from_tagged(self.tagged, self.as_of)
         return validation.validated_departures(self.departures_raw, self.as_of, self.local_tz)
 
     @cached_property
