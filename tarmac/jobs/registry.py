@@ -20,7 +20,7 @@ JOBS = {
         "delay_by_airline", "flights_per_airport_day", "top_delayed_routes",
         "route_delay_stats", "route_delay_percentiles_approx", "distinct_routes_approx",
         "delay_histogram", "hourly_departure_load", "departures_per_airport_cap",
-        "unknown_airport_codes", "route_delay_trend",
+        "unknown_airport_codes", "route_delay_trend", "airline_punctuality_ranking",
     )},
     **{n: getattr(checks, n) for n in (
         "check_airline_not_null", "check_schema", "check_freshness", "check_not_empty",

@@ -248,3 +248,14 @@ def route_delay_trend(
 ) -> DataFrame:
     """Weekly flights, mean and median delay per route."""
     return R.route_delay_trend(_plan(spark, source_dir, as_of, warehouse).cleaned)
+
+
+def airline_punctuality_ranking(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: AsOf = DEFAULT_AS_OF,
+    min_flights: int = 100,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Airlines with enough flights ranked by on-time share across the network."""
+    return R.airline_punctuality_ranking(_plan(spark, source_dir, as_of, warehouse).flights, min_flights)

@@ -486,3 +486,20 @@ def route_delay_trend(cleaned: DataFrame) -> DataFrame:
         M.avg_delay_min().alias("avg_delay_min"),
         F.median(d).alias("median_delay_min"),
     )
+
+
+def airline_punctuality_ranking(flights: DataFrame, min_flights: int = 100) -> DataFrame:
+    """Airlines ranked network-wide by on-time share (a league table).
+
+    Only airlines with at least ``min_flights`` flights are ranked; rank is 1
+    plus the number of airlines with a strictly higher rounded share. The
+    ranking window spans the whole league, but it only sees one aggregated row
+    per airline.
+    """
+    per_airline = (
+        flights.groupBy("airline_iata_code")
+        .agg(*_punctuality())
+        .where(F.col("total_flights") >= F.lit(min_flights))
+    )
+    league = Window.orderBy(F.desc("on_time_percent"))
+    return per_airline.withColumn("rank", F.rank().over(league).cast("bigint"))

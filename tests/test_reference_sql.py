@@ -78,6 +78,10 @@ PAIRS = {
     "weather_payload_quarantine": (ingest.weather_payload_quarantine, ingest_sql.WEATHER_PAYLOAD_QUARANTINE_SQL),
     "departures_extract_window": (ingest.departures_extract_window, ingest_sql.DEPARTURES_EXTRACT_WINDOW_SQL),
     "route_delay_trend": (reports.route_delay_trend, reports_sql.ROUTE_DELAY_TREND_SQL),
+    "airline_punctuality_ranking": (
+        reports.airline_punctuality_ranking,
+        reports_sql.AIRLINE_PUNCTUALITY_RANKING_SQL,
+    ),
     "weather_station_coverage": (checks.weather_station_coverage, quality_sql.WEATHER_STATION_COVERAGE_SQL),
 }
 # Jobs also checked on the table copy with nulls, repeated rows and keys.
