@@ -174,3 +174,13 @@ def departures_validation_report(
 
     p = _plan(spark, source_dir, as_of)
     return validation_report(p.departures_raw, p.as_of, p.local_tz)
+
+
+def departures_validation_by_day(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF
+) -> DataFrame:
+    """Raw departures per UTC day and validation outcome, to watch feed quality."""
+    from tarmac.operators.validation import validation_by_day
+
+    p = _plan(spark, source_dir, as_of)
+    return validation_by_day(p.departures_raw, p.as_of, p.local_tz)

@@ -28,7 +28,7 @@ JOBS = {
         "metrics_reconciliation", "airline_name_conflicts", "late_departure_days",
         "flight_status_comparison", "weather_latest_per_hour", "extreme_weather_hours",
         "weather_hour_gaps", "weather_station_coverage", "departures_validation_report",
-        "table_previews",
+        "departures_validation_by_day", "table_previews",
     )},
     **{n: getattr(ingest, n) for n in (
         "departures_json_ingest", "departure_payload_quarantine", "departures_extract_window",

@@ -109,3 +109,9 @@ SELECT iata, CAST("timestamp" AS DATE) AS day, count(*) AS hours_present,
 FROM ({WEATHER_LATEST_PER_HOUR_SQL})
 GROUP BY 1, 2
 """
+
+DEPARTURES_VALIDATION_BY_DAY_SQL = STAGE_CTES + """
+SELECT CAST(scheduled_departure_time AS DATE) AS flight_day,
+  coalesce(reason, 'valid') AS outcome, count(*) AS rows
+FROM tagged GROUP BY 1, 2
+"""

@@ -220,3 +220,13 @@ def report_from_tagged(tagged: DataFrame, validated: DataFrame) -> DataFrame:
     return counts.where(outcome != "valid").unionByName(repeats).select(
         "outcome", rows.cast("bigint").alias("rows")
     )
+
+
+def validation_by_day(raw: DataFrame, as_of: dt.datetime, local_tz: str = LOCAL_TZ) -> DataFrame:
+    """Raw departures per UTC day of their parsed scheduled time (NULL when it
+    does not parse) and validation outcome (a rejection rule or ``valid``)."""
+    tagged = tag_departures(raw, as_of, local_tz)
+    return tagged.groupBy(
+        F.to_date("scheduled_departure_time").alias("flight_day"),
+        F.coalesce("reason", F.lit("valid")).alias("outcome"),
+    ).agg(F.count(F.lit(1)).alias("rows"))

@@ -83,6 +83,10 @@ PAIRS = {
         reports_sql.AIRLINE_PUNCTUALITY_RANKING_SQL,
     ),
     "weather_station_coverage": (checks.weather_station_coverage, quality_sql.WEATHER_STATION_COVERAGE_SQL),
+    "departures_validation_by_day": (
+        checks.departures_validation_by_day,
+        quality_sql.DEPARTURES_VALIDATION_BY_DAY_SQL,
+    ),
 }
 # Jobs also checked on the table copy with nulls, repeated rows and keys.
 ODD_CHECKED = [
