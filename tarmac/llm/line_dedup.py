@@ -1,7 +1,7 @@
 """Line de-duplication: remove passages that an earlier document already has.
 
-Texts are read as lines. A line ends at a line break, or in running text after
-punctuation and a space, so a passage breaks into the same lines wherever it
+Texts are read as lines. A line ends at a line break, or in running text after a
+full stop or comma and a space, so a passage breaks into the same lines wherever it
 stands. Every window of three consecutive lines is hashed; windows that occur
 again, in order of doc_id and position, mark their lines as covered, and touching
 marks are merged. A covered stretch is removed if it is long enough to be a
@@ -15,32 +15,29 @@ other. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import stored
 
-LINE_END = r"(?<=\n)|(?<=[!-/:-@\[-`{-~] )"
+LINE_ENDS = ("\n", ". ", ", ")
+MARK = "\uffff"  # a noncharacter, which stands between lines while a text is split
 WINDOW = 3
 LEAST_WORDS = 30
 
 
 def lines_of(text: Column) -> Column:
     """The lines of ``text``, each with the white space that ends it; joined they are the text."""
-    return F.split(text, LINE_END, -1)
-
-
-def window_hashes(lines: Column) -> Column:
-    """Hash of every three consecutive lines, by position of the first; white space at their ends doesn't count."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.rtrim(line, F.lit(" \n"))))
-    return F.when(
-        F.size(lines) >= WINDOW,
-        F.zip_with(
-            F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-            F.slice(hashes, 3, F.size(hashes)),
-            lambda ab, c: F.when(c.isNotNull(), F.xxhash64(ab["a"], ab["b"], c)),
-        ),
-    )
+    for end in LINE_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(end + MARK))
+    return F.split(text, MARK, -1)
+
+
+def window_hashes(hashes: Column) -> Column:
+    """Hash of every three consecutive line hashes, by position of the first; null for the last two positions."""
+    second, third = F.slice(hashes, 2, F.size(hashes)), F.slice(hashes, 3, F.size(hashes))
+    both = F.zip_with(hashes, second, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    return F.when(F.size(hashes) >= WINDOW, F.zip_with(both, third, lambda ab, c: F.when(c.isNotNull(), F.xxhash64(ab, c))))
 
 
 def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -49,17 +46,20 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``runs`` lists (first, end) line positions of the merged stretches.
     """
     text = F.col(text_col)
-    hashed = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), window_hashes(lines_of(text)).alias("hashes"))
-    hashed = stored(hashed, "line-windows")
+    lines = F.transform(lines_of(text), lambda line: F.xxhash64(F.rtrim(line, F.lit(" \n"))))
+    hashed = docs.select(F.col(id_col).alias("doc_id"), F.hash(text).alias("text_hash"), lines.alias("lines"))
+    hashed = stored(hashed.select("doc_id", "text_hash", window_hashes(F.col("lines")).alias("hashes")), "line-windows")
     windows = hashed.select("doc_id", "text_hash", F.posexplode("hashes").alias("pos", "hash")).where("hash is not null")
     known = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc")).where("n > 1")
     again = windows.join(known.select("hash", "first_doc"), "hash")
     # In the document that has a window first, only its later positions repeat it.
-    inside = Window.partitionBy("doc_id", "text_hash", "hash").orderBy("pos")
-    own = again.where(F.col("doc_id") == F.col("first_doc")).withColumn("place", F.dense_rank().over(inside)).where("place > 1")
-    later = again.where(F.col("doc_id") > F.col("first_doc"))
-    covered = later.select("doc_id", "text_hash", "pos").unionByName(own.select("doc_id", "text_hash", "pos"))
-    places = covered.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("pos")).alias("places"))
+    first = F.when(F.col("doc_id") == F.col("first_doc"), F.struct("hash", "pos"))
+    later = F.when(F.col("doc_id") > F.col("first_doc"), F.col("pos"))
+    places = again.groupBy("doc_id", "text_hash").agg(
+        F.collect_set(later).alias("later"), F.array_sort(F.collect_set(first)).alias("own")
+    )
+    seen = F.filter("own", lambda w, k: (k > 0) & (F.get("own", k - 1)["hash"] == w["hash"]))
+    places = places.select("doc_id", "text_hash", F.array_sort(F.concat("later", F.transform(seen, lambda w: w["pos"]))).alias("places"))
 
     def merge(runs: Column, pos: Column) -> Column:
         last = F.element_at(runs, -1)
@@ -72,30 +72,36 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         )
 
     none = F.array().cast("array<struct<first:int,end:int>>")
+    places = places.where(F.size("places") > 0)
     return places.select("doc_id", "text_hash", F.aggregate("places", none, merge).alias("runs"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """(row, text, n_lines, n_removed): each row of ``docs`` as a struct and its text without repeated passages."""
+    """(row, text, n_removed): each row of ``docs`` as a struct, its text without repeated passages, and the lines cut."""
     runs = repeated_stretches(docs, id_col, text_col).withColumnRenamed("doc_id", "id")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"))
-    joined = rows.join(runs, ["id", "text_hash"], "left").withColumn("lines", lines_of(F.col(f"row.{text_col}")))
-    words = lambda r: F.size(F.split(F.trim(F.array_join(F.slice("lines", r["first"] + 1, r["end"] - r["first"]), "")), r"\s+"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("text_hash"))
+    text = F.col(f"row.{text_col}")
+    # Only texts with repeated lines are split again.
+    joined = rows.join(runs, ["id", "text_hash"], "left").withColumn("lines", F.when(F.col("runs").isNotNull(), lines_of(text)))
+
+    def words(run: Column) -> Column:
+        passage = F.array_join(F.slice("lines", run["first"] + 1, run["end"] - run["first"]), "")
+        return F.length(passage) - F.length(F.translate(passage, " \n", "")) + 1
+
     joined = joined.withColumn("runs", F.filter("runs", lambda r: words(r) >= least_words))
     kept = F.filter("lines", lambda line, at: ~F.exists("runs", lambda r: (r["first"] <= at) & (at < r["end"])))
     changed = F.coalesce(F.size("runs") > 0, F.lit(False))
     removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["end"] - r["first"])
     return joined.select(
         "row",
-        F.when(changed, F.array_join(kept, "")).otherwise(F.col(f"row.{text_col}")).alias("text"),
-        F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(changed, F.array_join(kept, "")).otherwise(text).alias("text"),
         F.when(changed, removed).otherwise(0).cast("long").alias("n_removed"),
     )
 
 
 def deduplicated_lines(documents: DataFrame) -> DataFrame:
-    """Every document's text without passages that an earlier document has: (doc_id, text, n_lines, n_removed)."""
-    return without_repeats(documents.select("doc_id", "text")).select("row.doc_id", "text", "n_lines", "n_removed")
+    """Every document's text without passages that an earlier document has: (doc_id, text, n_removed)."""
+    return without_repeats(documents.select("doc_id", "text")).select("row.doc_id", "text", "n_removed")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
