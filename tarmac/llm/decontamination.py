@@ -158,6 +158,14 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without the contaminated ones, by doc_id; all columns stay."""
-    bad = judged(find_passages(documents, benchmark)).where("contaminated").select(F.col("doc_id"))
+    """``documents`` without the contaminated ones; all columns stay.
+
+    With a benchmark of one block, documents are judged where they are read.
+    """
+    blocks = item_blocks(benchmark)
+    if len(blocks) == 1:
+        found = documents.select(F.struct("*").alias("row"), hit_finder(blocks[0])("text").alias("found"))
+        kept = judged(found.select("row", "found.*")).where(~F.col("contaminated"))
+        return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in documents.columns])
+    bad = judged(find_passages(documents, benchmark)).where("contaminated").select("doc_id")
     return documents.join(bad.distinct(), "doc_id", "left_anti").select(documents.columns)
