@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # An ISO local date-time: date, 'T' or 't', hours and minutes, optional seconds
 # and fraction. Anything else (junk such as 'TBA', zones, padding) is rejected.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000

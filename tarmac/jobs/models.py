@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import models
+from tarmac.operators.enrichment import flight_rows
 from tarmac.plans.stage import StagePlan
 from tarmac.session import DEFAULT_AS_OF
 
@@ -25,4 +26,5 @@ def on_time_risk_model(
 ) -> DataFrame:
     """Per-departure probability of leaving more than 15 minutes late."""
     plan = StagePlan.from_sources(spark, source_dir, as_of)
-    return models.on_time_risk(plan.flights, plan.as_of, holdout_days, plan.local_tz)
+    flights = flight_rows(plan.cleaned_marked, plan.weather, plan.airports)
+    return models.on_time_risk(flights, plan.as_of, holdout_days, plan.local_tz)

@@ -2,13 +2,14 @@
 refresh, backfill and merge.
 
 Tables live under ``warehouse`` (default: the session's
-``spark.sql.warehouse.dir``/tarmac/<name of the landing folder>), so runs
+``spark.sql.warehouse.dir``/tarmac/<name and hash of the landing folder's path>), so runs
 over different landing folders never share tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ AsOf = str | dt.datetime | None
 
 def open_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None) -> Warehouse:
     configure(spark)
-    label = os.path.basename(os.path.normpath(source_dir))
+    full = os.path.normpath(source_dir) if "://" in source_dir else os.path.abspath(source_dir)
+    label = f"{os.path.basename(full)}-{hashlib.sha256(full.encode()).hexdigest()[:12]}"
     return Warehouse(spark, warehouse or default_root(spark, label))
 
 

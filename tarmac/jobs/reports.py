@@ -254,8 +254,8 @@ def airline_punctuality_ranking(
     spark: SparkSession,
     source_dir: str,
     as_of: AsOf = DEFAULT_AS_OF,
-    min_flights: int = 100,
+    min_flights: int = 1,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Airlines with enough flights ranked by on-time share across the network."""
+    """Airlines ranked by on-time share across the network."""
     return R.airline_punctuality_ranking(_plan(spark, source_dir, as_of, warehouse).flights, min_flights)

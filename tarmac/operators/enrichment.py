@@ -83,8 +83,9 @@ def flight_rows(cleaned: DataFrame, weather: DataFrame, airports: DataFrame) ->
 
     Stage departures left-joined to stage weather on (rounded hour, origin as
     stored) and to stage airports on the origin code. Adds ``weather_matched``
-    and the origin ``airport_name``.
+    and the origin ``airport_name``; ``actual_imputed`` is carried along if present.
     """
+    marked = [c for c in ("actual_imputed",) if c in cleaned.columns]
     w = weather.select(
         F.col("airport_iata_code").alias("_w_code"),
         F.col("observation_time").alias("_w_hour"),
@@ -92,7 +93,7 @@ def flight_rows(cleaned: DataFrame, weather: DataFrame, airports: DataFrame) ->
         F.lit(True).alias("weather_matched"),
     )
     a = airports.select(F.col("iata_code").alias("_a_code"), "airport_name")
-    f = cleaned.select(*CLEANED_COLUMNS)
+    f = cleaned.select(*CLEANED_COLUMNS, *marked)
     step = f.join(
         w,
         (f["rounded_scheduled_hour"] == w["_w_hour"]) & (f["departure_airport_icao"] == w["_w_code"]),
@@ -101,6 +102,7 @@ def flight_rows(cleaned: DataFrame, weather: DataFrame, airports: DataFrame) ->
     step = step.join(a, step["departure_airport_icao"] == a["_a_code"], "left")
     return step.select(
         *CLEANED_COLUMNS,
+        *marked,
         *STAGE_MEASURES,
         F.coalesce("weather_matched", F.lit(False)).alias("weather_matched"),
         "airport_name",

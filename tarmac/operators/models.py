@@ -87,7 +87,12 @@ CATEGORICAL = ["airline_iata_code", "departure_airport_icao", "local_hour"]
 
 def risk_features(flights: DataFrame, as_of: dt.datetime, holdout_days: int, local_tz: str) -> DataFrame:
     """Per-departure features and label; the last ``holdout_days`` days before
-    ``as_of`` are marked as held out."""
+    ``as_of`` are marked as held out.
+
+    The label comes from recorded departures only. Where ``flights`` marks times
+    filled from the route median (``actual_imputed``), those have no label.
+    """
+    recorded = ~F.col("actual_imputed") if "actual_imputed" in flights.columns else F.lit(True)
     d = M.delay_us()
     cutoff = F.unix_micros(utc_instant(as_of)) - F.lit(holdout_days * 86_400_000_000)
     return flights.select(
@@ -100,7 +105,7 @@ def risk_features(flights: DataFrame, as_of: dt.datetime, holdout_days: int, loc
         .alias("local_hour"),
         *STAGE_MEASURES,
         F.col("weather_matched").cast("double").alias("weather_matched"),
-        F.when(d.isNotNull(), (d > F.lit(LATE_MINUTES * MICROS_PER_MINUTE)).cast("double")).alias(
+        F.when(d.isNotNull() & recorded, (d > F.lit(LATE_MINUTES * MICROS_PER_MINUTE)).cast("double")).alias(
             "late"
         ),
         (F.unix_micros("scheduled_departure_time") >= cutoff).alias("held_out"),

@@ -420,21 +420,16 @@ def hourly_departure_load(cleaned: DataFrame) -> DataFrame:
 def departures_per_airport_cap(cleaned: DataFrame, n: int = 50) -> DataFrame:
     """At most ``n`` departures per origin: the earliest scheduled ones.
 
-    Ranked by scheduled time, flight number and date. Spark plans
-    ``row_number() <= n`` with a partial window group limit before the
-    shuffle, so each task forwards at most ``n`` rows per origin and a busy
-    origin never sorts all of its departures in one task.
+    Ranked by scheduled time, flight number and date. Each origin
+    is first cut to ``n`` rows in every one of 64 buckets, so a busy origin never
+    sorts all of its departures in one task, whatever ``n`` is.
     """
-    # The partial limit is only planned for n up to this threshold, so it is
-    # raised for larger caps (the plan is optimized when an action runs).
-    conf = cleaned.sparkSession.conf
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if n > int(conf.get(key, "1000")):
-        conf.set(key, str(n))
-    order = Window.partitionBy("departure_airport_icao").orderBy(
-        "scheduled_departure_time", "flight_number", "flight_date"
-    )
-    ranked = cleaned.withColumn("rank", F.row_number().over(order).cast("bigint"))
+    keys = ["scheduled_departure_time", "flight_number", "flight_date"]
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(64))
+    first = Window.partitionBy("departure_airport_icao", bucket).orderBy(*keys)
+    early = cleaned.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= n).drop("_place")
+    order = Window.partitionBy("departure_airport_icao").orderBy(*keys)
+    ranked = early.withColumn("rank", F.row_number().over(order).cast("bigint"))
     return ranked.where(F.col("rank") <= n).select(
         "departure_airport_icao",
         "rank",
@@ -488,10 +483,10 @@ def route_delay_trend(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def airline_punctuality_ranking(flights: DataFrame, min_flights: int = 100) -> DataFrame:
+def airline_punctuality_ranking(flights: DataFrame, min_flights: int = 1) -> DataFrame:
     """Airlines ranked network-wide by on-time share (a league table).
 
-    Only airlines with at least ``min_flights`` flights are ranked; rank is 1
+    Airlines with fewer than ``min_flights`` flights can be left out; rank is 1
     plus the number of airlines with a strictly higher rounded share. The
     ranking window spans the whole league, but it only sees one aggregated row
     per airline.

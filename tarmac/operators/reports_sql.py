@@ -296,5 +296,4 @@ FROM cd GROUP BY 1, 2, 3
 AIRLINE_PUNCTUALITY_RANKING_SQL = STAGE_CTES + f"""
 SELECT *, rank() OVER (ORDER BY on_time_percent DESC) AS rank
 FROM (SELECT airline_iata_code, {_PUNCTUALITY} FROM flights GROUP BY 1)
-WHERE total_flights >= 100
 """

@@ -49,12 +49,10 @@ def load_raw_layer(
     )
     weather = station_day_weather(stations, weather_payloads, run_date)
     parsed = parse_airport_lines(airport_lines)
-    # Flattening, filtering and parsing need no shuffle (only weather's
-    # latest-per-day aggregate does), so only weather keeps its result.
     return [
-        warehouse.replace(flights, "raw.flights_raw", keep_for_check=False),
+        warehouse.replace(flights, "raw.flights_raw"),
         warehouse.replace(weather, "raw.weather_raw"),
-        warehouse.replace(parsed, "raw.airports", keep_for_check=False),
+        warehouse.replace(parsed, "raw.airports"),
     ]
 
 
@@ -64,6 +62,11 @@ def write_results_frame(spark: SparkSession, results: Sequence[WriteResult]) ->
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT, replaced BOOLEAN")
 
 
+def _published(warehouse: Warehouse) -> DataFrame:
+    """The stored gold table, in the column order of the gold figures."""
+    return warehouse.read(GOLD_TABLE).select(*metrics.GOLD_COLUMNS)
+
+
 def publish_metrics_tables(
     warehouse: Warehouse, cleaned: DataFrame, flights: DataFrame, with_weather: DataFrame
 ) -> list[WriteResult]:
@@ -72,12 +75,12 @@ def publish_metrics_tables(
         is_extreme(F.col("temperature_celsius"), F.col("wind_speed_kph"))
     )
     return [
-        warehouse.replace(reports.daily_flight_counts(cleaned), "metrics.daily_flight_counts"),
-        warehouse.replace(reports.delay_by_airline(cleaned), "metrics.delay_by_airline"),
-        warehouse.replace(reports.flights_per_airport_day(cleaned), "metrics.flights_per_airport_day"),
-        warehouse.replace(reports.top_delayed_routes(cleaned), "metrics.top_delayed_routes"),
-        warehouse.replace(reports.weather_impact_scores(flights), "metrics.weather_impact_scores"),
-        warehouse.replace(extreme, "metrics.extreme_weather_flights"),
+        warehouse.replace(reports.daily_flight_counts(cleaned), "metrics.daily_flight_counts", keep_if_empty=False),
+        warehouse.replace(reports.delay_by_airline(cleaned), "metrics.delay_by_airline", keep_if_empty=False),
+        warehouse.replace(reports.flights_per_airport_day(cleaned), "metrics.flights_per_airport_day", keep_if_empty=False),
+        warehouse.replace(reports.top_delayed_routes(cleaned), "metrics.top_delayed_routes", keep_if_empty=False),
+        warehouse.replace(reports.weather_impact_scores(flights), "metrics.weather_impact_scores", keep_if_empty=False),
+        warehouse.replace(extreme, "metrics.extreme_weather_flights", keep_if_empty=False),
     ]
 
 
@@ -102,12 +105,12 @@ def full_refresh(
     warehouse.replace(
         departure_payload_faults(departure_payloads, with_text=True),
         "raw.departure_payload_quarantine",
-        keep_for_check=False,
+        keep_if_empty=False,
     )
     warehouse.replace(
         weather_payload_faults(weather_payloads),
         "raw.weather_payload_quarantine",
-        keep_for_check=False,
+        keep_if_empty=False,
     )
     raw_flights = warehouse.read("raw.flights_raw")
     # Raw departures are parsed and tagged once; the quarantine, the
@@ -122,16 +125,16 @@ def full_refresh(
         tagged=tagged,
     )
     warehouse.replace(
-        validation.rejected_from_tagged(tagged), "stage.flights_quarantine", keep_for_check=False
+        validation.rejected_from_tagged(tagged), "stage.flights_quarantine", keep_if_empty=False
     )
     warehouse.replace(
-        validation.report_from_tagged(tagged, plan.validated), "stage.flights_validation_report"
+        validation.report_from_tagged(tagged, plan.validated), "stage.flights_validation_report", keep_if_empty=False
     )
-    warehouse.replace(weather_latest_per_hour(plan.weather_raw), "stage.weather_latest")
-    warehouse.replace(plan.cleaned, "stage.flights_cleaned")
+    warehouse.replace(weather_latest_per_hour(plan.weather_raw), "stage.weather_latest", keep_if_empty=False)
+    warehouse.replace(plan.cleaned, "stage.flights_cleaned", keep_if_empty=False)
     tagged.unpersist()
-    warehouse.replace(plan.weather, "stage.weather_cleaned")
-    warehouse.replace(plan.airports, "stage.airports_cleaned")
+    warehouse.replace(plan.weather, "stage.weather_cleaned", keep_if_empty=False)
+    warehouse.replace(plan.airports, "stage.airports_cleaned", keep_if_empty=False)
     cleaned = warehouse.read("stage.flights_cleaned")
     weather = warehouse.read("stage.weather_cleaned")
     airports = warehouse.read("stage.airports_cleaned")
@@ -140,13 +143,14 @@ def full_refresh(
     warehouse.replace(
         departures_enriched(with_weather, plan.raw_airports),
         "stage.flights_enriched",
+        keep_if_empty=False,
         extra_metrics={"weather_matched": F.count("temperature_celsius")},
     )
     flights = flight_rows(cleaned, weather, airports)
     gold = metrics.daily_metrics_unsorted(flights)
     warehouse.replace_days(gold, GOLD_TABLE)
     publish_metrics_tables(warehouse, cleaned, flights, with_weather)
-    return metrics.sort_gold(gold)
+    return metrics.sort_gold(_published(warehouse).join(cleaned.select(metrics.flight_day().alias("flight_day")).distinct(), "flight_day", "left_semi"))
 
 
 def backfill_days(
@@ -166,11 +170,11 @@ def backfill_days(
     in_range = flights.where(day.between(F.lit(first_day), F.lit(last_day)))
     gold = metrics.daily_metrics_unsorted(in_range)
     warehouse.replace_days(gold, GOLD_TABLE, first_day, last_day)
-    return metrics.sort_gold(gold)
+    return metrics.sort_gold(_published(warehouse).where(F.col("flight_day").between(F.lit(first_day), F.lit(last_day))))
 
 
-def backfill_from_stage(warehouse: Warehouse, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Rebuild gold days from the stored stage tables of a previous refresh.
+def stored_flights(warehouse: Warehouse, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Flight rows of a range of days, from the stored stage tables of a previous refresh.
 
     Stage departures already carry imputed times and flags computed over the
     full history, so only the range is read: the scheduled-time filter and the
@@ -188,4 +192,9 @@ def backfill_from_stage(warehouse: Warehouse, first_day: dt.date, last_day: dt.d
         & (F.col("observation_time") <= utc_instant(end))
     )
     airports = warehouse.read("stage.airports_cleaned")
-    return backfill_days(warehouse, flight_rows(cleaned, weather, airports), first_day, last_day)
+    return flight_rows(cleaned, weather, airports)
+
+
+def backfill_from_stage(warehouse: Warehouse, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Rebuild gold days from the stored stage tables (see ``stored_flights``)."""
+    return backfill_days(warehouse, stored_flights(warehouse, first_day, last_day), first_day, last_day)

@@ -8,9 +8,9 @@ prune by day.
 
 Writes follow three modes:
 
-* ``replace``: overwrite the whole table, unless the new result is empty,
-  in which case the old table stays and the skip is reported;
-* ``append``: add rows, with the same empty guard;
+* ``replace``: overwrite the whole table; for landed data an empty result
+  leaves the old table in place and the skip is reported;
+* ``append``: add rows;
 * ``replace_days``: dynamic partition overwrite of the days present in the
   result, optionally clearing days of a range that got no rows.
 """
@@ -23,9 +23,9 @@ import os
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Column definitions of every layer table (Spark SQL DDL). Audit times
 # default to the time of the insert when a writer leaves them out.
@@ -141,6 +141,7 @@ PARTITIONS: dict[str, str] = {
 GOLD_TABLE = "gold.flight_weather_airport_metrics"
 
 log = logging.getLogger("tarmac.warehouse")
+OWN_PROPERTY = "tarmac.layer_table"  # marks the catalog entries made here
 LAYERS = ("raw", "stage", "gold", "metrics")
 
 
@@ -164,7 +165,11 @@ def _strip_scheme(path: str) -> str:
 
 
 class Warehouse:
-    """Catalog tables of the four layers under one root folder."""
+    """Tables of the four layers under one root folder, read and written by path.
+
+    The catalog entries let SQL users reach the tables by name; what is stored
+    never depends on them, so a new session or a second warehouse sees all rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -177,17 +182,15 @@ class Warehouse:
 
     def columns(self, table: str) -> list[str]:
         """Stored column order (partition column last)."""
-        return [part.strip().split(" ")[0] for part in TABLE_DDL[table].split(",")]
+        return self.schema(table).names
+
+    def schema(self, table: str) -> StructType:
+        return StructType.fromDDL(TABLE_DDL[table].replace(" DEFAULT current_timestamp()", ""))
 
     # ----- creation ------------------------------------------------------
 
     def create_layers(self, tables: Iterable[str] | None = None) -> list[str]:
-        """Create the layer schemas and empty typed tables if absent.
-
-        A table already registered at another location (another warehouse
-        used earlier in the session) is re-pointed here; the catalog entry is
-        external, so no data is touched.
-        """
+        """Create the layer schemas and empty typed tables if absent."""
         for layer in LAYERS:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
         names = list(tables) if tables is not None else list(TABLE_DDL)
@@ -195,27 +198,49 @@ class Warehouse:
             self._register(table)
         return names
 
+    def _registered_here(self, table: str) -> bool:
+        """Whether the catalog's ``table`` is the one stored here."""
+        if not self.spark.catalog.tableExists(table):
+            return False
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").first()
+        return described is not None and _strip_scheme(described["data_type"]) == _strip_scheme(self.path(table))
+
     def _register(self, table: str) -> None:
-        location = self.path(table)
-        if self.spark.catalog.tableExists(table):
-            row = (
-                self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
-                .where(F.col("col_name") == "Location")
-                .first()
-            )
-            if row is not None and _strip_scheme(row["data_type"]) == _strip_scheme(location):
+        """Name the stored table in the catalog.
+
+        An entry that another warehouse made gives way: it is external, so its
+        files stay. A table of anyone else's keeps the name.
+        """
+        if self.spark.catalog.tableExists(table) and not self._registered_here(table):
+            properties = {r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+            if OWN_PROPERTY not in properties or self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                log.warning("%s is another table's name; the rows under %s are read by path", table, self.path(table))
                 return
             self.spark.sql(f"DROP TABLE {table}")
+        self._create(table)
         partition = f"PARTITIONED BY ({PARTITIONS[table]})" if table in PARTITIONS else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({TABLE_DDL[table]}) USING parquet "
-            f"{partition} LOCATION '{location}'"
+            f"{partition} LOCATION '{self.path(table)}' TBLPROPERTIES ('{OWN_PROPERTY}' = 'true')"
         )
+        self._sync(table)
+
+    def _sync(self, table: str) -> None:
+        """Let the catalog entry, if it is ours, see newly written files and partitions."""
+        if self._registered_here(table):
+            if table in PARTITIONS:
+                self.spark.catalog.recoverPartitions(table)
+            self.spark.catalog.refreshTable(table)
+
+    def _create(self, table: str) -> None:
+        """Write an empty table unless there is one."""
+        parts = [PARTITIONS[table]] if table in PARTITIONS else []
+        self.spark.createDataFrame([], self.schema(table)).write.mode("ignore").partitionBy(*parts).parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        self._register(table)
-        self.spark.catalog.refreshTable(table)
-        return self.spark.table(table)
+        """The stored rows; a table never written is empty."""
+        self._create(table)
+        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(table)
@@ -226,99 +251,64 @@ class Warehouse:
         self,
         df: DataFrame,
         table: str,
-        overwrite: bool,
-        dynamic: bool,
+        mode: str,
+        dynamic: bool = False,
         extra_metrics: dict | None = None,
-        keep_for_check: bool = True,
     ) -> WriteResult:
-        self._register(table)
-        ordered = df.select(*self.columns(table))
-        # For plans with a shuffle, keep the result while the emptiness check
-        # runs, so the write reuses the computed partitions (and shuffle
-        # files) instead of recomputing them. A scan-only plan finds its first
-        # row in the first split, so it is checked without keeping anything.
-        kept = ordered.persist(StorageLevel.MEMORY_AND_DISK) if keep_for_check else ordered
-        try:
-            if kept.isEmpty():
-                log.warning("kept %s as it was: the new result is empty", table)
-                return WriteResult(table, 0, False)
-            observed = Observation(f"rows_{table.replace('.', '_')}")
-            metrics = [F.count(F.lit(1)).alias("rows")]
-            metrics += [m.alias(n) for n, m in (extra_metrics or {}).items()]
-            counted = kept.observe(observed, *metrics)
-            conf_key = "spark.sql.sources.partitionOverwriteMode"
-            previous = self.spark.conf.get(conf_key)
-            self.spark.conf.set(conf_key, "dynamic" if dynamic else "static")
-            try:
-                counted.write.insertInto(table, overwrite=overwrite)
-            finally:
-                self.spark.conf.set(conf_key, previous)
-            if not self.spark.catalog.tableExists(table):
-                raise RuntimeError(f"table {table} is missing after writing it")
-            self.spark.catalog.refreshTable(table)
-            values = observed.get
-            self.last_metrics = values
-            log.info("wrote %s: %s", table, values)
-            return WriteResult(table, int(values["rows"]), True)
-        finally:
-            if keep_for_check:
-                kept.unpersist()
+        """Write ``df`` once, counting its rows on the way."""
+        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table)])
+        observed = Observation(f"rows_{table.replace('.', '_')}")
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        metrics += [m.alias(n) for n, m in (extra_metrics or {}).items()]
+        writer = typed.observe(observed, *metrics).write.mode(mode)
+        if table in PARTITIONS:
+            writer = writer.partitionBy(PARTITIONS[table]).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        writer.parquet(self.path(table))
+        self._sync(table)
+        values = observed.get
+        self.last_metrics = values
+        log.info("wrote %s: %s", table, values)
+        rows = int(values["rows"])
+        return WriteResult(table, rows, rows > 0 or (mode == "overwrite" and not dynamic))
 
     def replace(
         self,
         df: DataFrame,
         table: str,
-        keep_for_check: bool = True,
+        keep_if_empty: bool = True,
         extra_metrics: dict | None = None,
     ) -> WriteResult:
-        """Overwrite ``table`` with ``df``; an empty ``df`` leaves it in place.
+        """Overwrite ``table`` with ``df``.
 
-        ``keep_for_check=False`` suits plans without a shuffle (scans,
-        flattening, filters), whose emptiness check is cheap on its own.
+        With ``keep_if_empty``, meant for landed data, an empty ``df`` leaves the
+        old table in place; derived tables become empty with their input.
         ``extra_metrics`` are aggregates observed while writing (see
         ``last_metrics``).
         """
-        return self._write(
-            df,
-            table,
-            overwrite=True,
-            dynamic=False,
-            extra_metrics=extra_metrics,
-            keep_for_check=keep_for_check,
-        )
+        if keep_if_empty and df.isEmpty():
+            log.warning("kept %s as it was: the new result is empty", table)
+            return WriteResult(table, 0, False)
+        return self._write(df, table, "overwrite", extra_metrics=extra_metrics)
 
     def append(self, df: DataFrame, table: str) -> WriteResult:
-        """Append ``df`` to ``table``; an empty ``df`` writes nothing."""
-        return self._write(df, table, overwrite=False, dynamic=False)
+        """Append ``df`` to ``table``."""
+        return self._write(df, table, "append")
 
-    def replace_partitions(
-        self, df: DataFrame, table: str, keep_for_check: bool = True
-    ) -> WriteResult:
+    def replace_partitions(self, df: DataFrame, table: str) -> WriteResult:
         """Replace the partitions present in ``df``; other partitions stay."""
-        return self._write(df, table, overwrite=True, dynamic=True, keep_for_check=keep_for_check)
+        return self._write(df, table, "overwrite", dynamic=True)
 
     def insert_select(self, table: str, select_sql: str) -> None:
         """Append the rows of a SELECT statement to ``table``, by position."""
-        self._register(table)
-        self.spark.sql(f"INSERT INTO {table} {select_sql}")
-        self.spark.catalog.refreshTable(table)
+        self.append(self.spark.sql(select_sql).toDF(*self.columns(table)), table)
 
     def clear_days(self, table: str, days: Iterable[dt.date]) -> None:
         """Empty the given day partitions of a day-partitioned table."""
-        self._register(table)
         part = PARTITIONS[table]
-        data_cols = [c for c in self.columns(table) if c != part]
-        ddl = ", ".join(
-            p.strip() for p in TABLE_DDL[table].split(",") if p.strip().split(" ")[0] != part
-        )
-        self.spark.createDataFrame([], ddl).createOrReplaceTempView("_tarmac_no_rows")
+        rest = StructType([f for f in self.schema(table) if f.name != part])
         for day in days:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({part} = DATE'{day.isoformat()}') "
-                f"SELECT {', '.join(data_cols)} FROM _tarmac_no_rows"
-            )
-        self.spark.catalog.dropTempView("_tarmac_no_rows")
-        self.spark.catalog.refreshTable(table)
+            self.spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{self.path(table)}/{part}={day.isoformat()}")
+        self._sync(table)
 
     def replace_days(
         self,
@@ -331,14 +321,12 @@ class Warehouse:
         range days that got no rows. Days outside stay as they are."""
         if first_day is None or last_day is None:
             return self.replace_partitions(df, table)
-        part = PARTITIONS[table]
-        day = F.col(part)
+        day = F.col(PARTITIONS[table])
+        in_range = day.between(F.lit(first_day), F.lit(last_day))
         # Days written inside the range, gathered while writing (at most the
         # number of days in the range, whatever the row count).
-        in_range = F.collect_set(F.when(day.between(F.lit(first_day), F.lit(last_day)), day))
-        result = self._write(df, table, True, True, {"days": in_range})
-        present = set(self.last_metrics.get("days", [])) if result.replaced else set()
-        span = (last_day - first_day).days + 1
-        wanted = {first_day + dt.timedelta(days=i) for i in range(span)}
-        self.clear_days(table, sorted(wanted - present))
+        written = F.collect_set(F.when(in_range, day))
+        result = self._write(df, table, "overwrite", dynamic=True, extra_metrics={"days": written})
+        stored = {r[0] for r in self.read(table).where(in_range).select(day).distinct().collect()}
+        self.clear_days(table, sorted(stored - set(self.last_metrics["days"] or [])))
         return result

@@ -56,7 +56,6 @@ DEPARTURE_RECORD = T.StructType(
         ),
     ]
 )
-DEPARTURE_BODY = T.ArrayType(DEPARTURE_RECORD)
 
 RAW_DEPARTURE_COLUMNS = [
     "flight_number",
@@ -76,15 +75,15 @@ RAW_DEPARTURE_COLUMNS = [
 
 
 def _records(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per array element, with its zero-based position."""
-    parsed = payloads.select(
-        *keep,
-        F.json_array_length("body").alias("n_records"),
-        F.from_json("body", DEPARTURE_BODY).alias("records"),
-    )
-    return parsed.where(F.col("n_records") > 0).select(
-        *keep, F.posexplode("records").alias("element_index", "rec")
+    """One row per array element, with its zero-based position.
+
+    The body is split into the texts of its elements first, so an element that
+    is no object costs only itself.
+    """
+    texts = payloads.where(F.json_array_length("body") > 0).select(
+        *keep, F.posexplode(F.from_json("body", T.ArrayType(_S))).alias("element_index", "text")
     )
+    return texts.select(*keep, "element_index", F.from_json("text", DEPARTURE_RECORD).alias("rec"))
 
 
 def _flatten(rec: Column) -> list[Column]:

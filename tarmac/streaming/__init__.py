@@ -1,11 +1,10 @@
-"""Incremental ingest of newly landed responses with Structured Streaming."""
+"""Incremental ingest of newly landed responses."""
 
 from tarmac.streaming.ingest import (
     DEPARTURE_PAYLOADS_SCHEMA,
     WEATHER_PAYLOADS_SCHEMA,
     ingest_departures,
     ingest_weather,
-    landing_stream,
 )
 
 __all__ = [
@@ -13,5 +12,4 @@ __all__ = [
     "WEATHER_PAYLOADS_SCHEMA",
     "ingest_departures",
     "ingest_weather",
-    "landing_stream",
 ]

@@ -1,16 +1,15 @@
 """Incremental ingest: only newly landed responses are flattened.
 
-The landing folder is read as a file stream. Spark records in the query's
-checkpoint which files each micro-batch consumed, and the file sink commits
-each batch's output in its metadata log, so every response is processed
-exactly once, also when a run stops and is restarted with the same
-checkpoint. Runs use ``trigger(availableNow=True)``: they process whatever
-has landed, in bounded micro-batches, and stop.
+A ledger lists the ids of the responses already taken in. Each run reads the ids
+in the landing folder, takes in those the ledger lacks, and adds them to it, so a
+file that was rewritten with more responses is noticed like a new one. All rows of
+a response are written by one task into one file. If a run stops between the rows
+and the ledger, the next one finds the responses in the sink and doesn't repeat them.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -40,65 +39,39 @@ WEATHER_PAYLOADS_SCHEMA = T.StructType(
 )
 
 
-def _source_path(landing: str) -> str:
-    """A landing folder as is; a single landed file as a one-file glob, since
-    the file stream source expects a folder or a pattern."""
-    if os.path.isfile(landing):
-        head, tail = os.path.split(landing)
-        return os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
-    return landing
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, created empty if absent."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
-def landing_stream(
-    spark: SparkSession,
-    landing: str,
-    schema: T.StructType,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Newly landed Parquet files under ``landing`` as a streaming DataFrame."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_source_path(landing))
-
-
-def _run(rows: DataFrame, sink: str, checkpoint: str, name: str) -> None:
-    query = (
-        rows.writeStream.format("parquet")
-        .queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(sink)
-    )
-    query.awaitTermination()
-
-
-def ingest_departures(
-    spark: SparkSession,
-    landing: str,
-    sink: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
+def _ingest(
+    payloads: DataFrame, key: str, flatten: Callable[[DataFrame], DataFrame], sink: str, progress: str
 ) -> DataFrame:
+    spark = payloads.sparkSession
+    schema = flatten(payloads).schema
+    ledger = _stored(spark, progress, T.StructType([T.StructField(key, T.LongType())]))
+    # The ids alone show whether anything is new; bodies are read only then.
+    waiting = payloads.select(key).distinct().join(ledger, key, "left_anti")
+    if not waiting.isEmpty():
+        taken = _stored(spark, sink, schema).select(key).distinct()
+        new = payloads.join(waiting.join(taken, key, "left_anti"), key, "left_semi")
+        flatten(new).write.mode("append").parquet(sink)
+        waiting.write.mode("append").parquet(progress)
+    return _stored(spark, sink, schema)
+
+
+def ingest_departures(spark: SparkSession, landing: str, sink: str, progress: str) -> DataFrame:
     """Flatten newly landed departure responses and append them to ``sink``.
 
     Returns the sink table: one row per flight record of every processed
     response, tagged with its ``response_id``.
     """
-    stream = landing_stream(spark, landing, DEPARTURE_PAYLOADS_SCHEMA, max_files_per_trigger)
-    _run(departures_from_payloads(stream, with_response_id=True), sink, checkpoint, "departures_ingest")
-    return spark.read.parquet(sink)
+    payloads = spark.read.schema(DEPARTURE_PAYLOADS_SCHEMA).parquet(landing)
+    return _ingest(payloads, "response_id", lambda p: departures_from_payloads(p, with_response_id=True), sink, progress)
 
 
-def ingest_weather(
-    spark: SparkSession,
-    landing: str,
-    sink: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
+def ingest_weather(spark: SparkSession, landing: str, sink: str, progress: str) -> DataFrame:
     """Expand newly landed weather responses into hourly rows appended to ``sink``."""
-    stream = landing_stream(spark, landing, WEATHER_PAYLOADS_SCHEMA, max_files_per_trigger)
-    _run(hourly_weather_from_payloads(stream), sink, checkpoint, "weather_ingest")
-    return spark.read.parquet(sink)
+    payloads = spark.read.schema(WEATHER_PAYLOADS_SCHEMA).parquet(landing)
+    return _ingest(payloads, "fetch_id", hourly_weather_from_payloads, sink, progress)

@@ -91,3 +91,11 @@ def test_trim_unicode_strips_tabs_and_unicode_spaces(spark):
     df = spark.createDataFrame([("\t af1  ",), ("　QL579\n",), (None,), ("a b",)], "s string")
     got = [r[0] for r in df.select(trim_unicode(F.col("s"))).collect()]
     assert got == ["af1", "QL579", None, "a b"]
+
+
+def test_times_that_end_in_a_line_break_are_no_times(spark):
+    from tarmac.functions.timefmt import parse_iso_date, parse_iso_utc
+
+    rows = spark.createDataFrame([("2025-03-24T11:45:00\n", "2025-03-24\n"), ("2025-03-24T11:45:00", "2025-03-24")], "t string, d string")
+    got = rows.select(parse_iso_utc(F.col("t")).isNull(), parse_iso_date(F.col("d")).isNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.jobs import ingest, pipeline, stage
 from tarmac.plans.merge import keyed, merge_departures
+from tarmac.plans import refresh
 from tarmac.plans.warehouse import GOLD_TABLE, Warehouse
 from tarmac.session import configure
 from tarmac.sources.tables import read_source
@@ -128,7 +129,7 @@ def test_streaming_ingest_resumes_without_loss_or_repeats(spark, small_dir, scra
     first = run(spark, landing, sink, progress).count()
     for i, part in enumerate(parts[1:], start=1):
         pq.write_table(part, os.path.join(landing, f"part-{i}.parquet"))
-    final = run(spark, landing, sink, progress, max_files_per_trigger=1)
+    final = run(spark, landing, sink, progress)
     rerun = run(spark, landing, sink, progress)
     batch = (
         ingest.departures_json_ingest(spark, small_dir)
@@ -167,7 +168,8 @@ def test_backfill_from_stage_tables_matches_the_refresh(spark, small_dir, scratc
     expected = _rows(gold.where(in_range))
     got = pipeline.metrics_backfill(spark, small_dir, first, last, warehouse=scratch_dir, from_stage=True)
     assert expected and _rows(got) == expected
-    plan = got._jdf.queryExecution().executedPlan().toString()
+    read = refresh.stored_flights(Warehouse(spark, scratch_dir), first, last)
+    plan = read._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(scheduled_departure_time), GreaterThanOrEqual(scheduled_departure_time" in plan
 
 
@@ -216,3 +218,45 @@ def test_refresh_reports_weather_matches_while_writing(spark, small_dir, scratch
     matched = wh.read("stage.flights_enriched").where(F.col("temperature_celsius").isNotNull()).count()
     lines = [r.getMessage() for r in caplog.records if "stage.flights_enriched" in r.getMessage()]
     assert lines and f"'weather_matched': {matched}" in lines[-1]
+
+
+def test_stored_tables_survive_new_sessions_and_other_warehouses(spark, small_dir, scratch_dir):
+    configure(spark)
+    raw = read_source(spark, small_dir, "departures_raw").where("flight_number is not null and flight_date <> ''")
+    parts = [raw.where(F.pmod(F.xxhash64("flight_number", "flight_date"), F.lit(3)) == k) for k in range(3)]
+    one, two = os.path.join(scratch_dir, "one"), os.path.join(scratch_dir, "two")
+    n = [merge_departures(spark, Warehouse(spark, w), p).count() for w, p in ((one, parts[0]), (two, parts[1]), (one, parts[2]))]
+    # Merging elsewhere in between keeps every row, and so does a catalog that starts empty.
+    spark.sql("DROP TABLE stage.flights_merged")
+    assert n[2] > n[0]
+    assert Warehouse(spark, one).read("stage.flights_merged").count() == n[2]
+    assert Warehouse(spark, two).read("stage.flights_merged").count() == n[1]
+    Warehouse(spark, one).create_layers(["stage.flights_merged"])
+    assert spark.table("stage.flights_merged").count() == n[2]
+
+
+def test_foreign_tables_keep_their_name_and_rows(spark, scratch_dir):
+    configure(spark)
+    spark.sql("CREATE SCHEMA IF NOT EXISTS metrics")
+    wh = Warehouse(spark, scratch_dir)
+    wh.create_layers(["metrics.delay_by_airline"])
+    spark.sql("DROP TABLE metrics.delay_by_airline")
+    spark.range(3).write.option("path", os.path.join(scratch_dir, "theirs")).saveAsTable("metrics.delay_by_airline")
+    try:
+        wh.create_layers(["metrics.delay_by_airline"])
+        assert spark.table("metrics.delay_by_airline").count() == 3
+        assert wh.read("metrics.delay_by_airline").count() == 0
+    finally:
+        spark.sql("DROP TABLE metrics.delay_by_airline")
+
+
+def test_ingest_notices_a_rewritten_file(spark, small_dir, scratch_dir):
+    configure(spark)
+    landed = os.path.join(scratch_dir, "departure_payloads.parquet")
+    data = pq.read_table(os.path.join(small_dir, "departure_payloads.parquet"))
+    sink, progress = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "progress")
+    for rows in (data.num_rows // 2, data.num_rows):
+        pq.write_table(data.slice(0, rows), landed)
+        got = ingest_departures(spark, landed, sink, progress).drop("response_id")
+        spark.catalog.refreshByPath(landed)
+        assert _rows(got) == _rows(ingest.departures_json_ingest(spark, scratch_dir))

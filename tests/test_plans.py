@@ -60,9 +60,15 @@ def test_filtered_metrics_prune_gold_partitions(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_large_caps_keep_the_partial_limit(spark, small_dir):
+def test_large_caps_cut_busy_origins_in_buckets(spark, small_dir):
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = spark.conf.get(key)
+    capped = reports.departures_per_airport_cap(spark, small_dir, n=5000)
+    plan = _planned(capped)
+    # One window per bucket of an origin, then one per origin; the session's settings stay as they are.
+    assert plan.count("Window [row_number()") == 2
+    assert spark.conf.get(key) == before
     df = reports.departures_per_airport_cap(spark, small_dir, n=1500)
-    assert "WindowGroupLimit" in _planned(df)
     counts = {r[0]: r[1] for r in df.groupBy("departure_airport_icao").count().collect()}
     cleaned = stage.departures_cleaned(spark, small_dir)
     expected = {r[0]: min(r[1], 1500) for r in cleaned.groupBy("departure_airport_icao").count().collect()}

@@ -206,3 +206,13 @@ def test_read_airport_file_from_text(spark, scratch_dir):
     assert read_airport_file(spark, os.path.join(scratch_dir, "absent.dat"), missing_ok=True).count() == 0
     with pytest.raises(Exception):
         read_airport_file(spark, os.path.join(scratch_dir, "absent.dat")).count()
+
+
+def test_a_bad_element_costs_only_itself(spark):
+    from tarmac.sources.departures_json import departure_payload_faults, departures_from_payloads
+
+    # Made-up response with a number among its records.
+    good = '{"flight": {"number": "QL1"}, "departure": {"iataCode": "AAA", "scheduledTime": "2025-03-24T11:45:00"}}'
+    rows = spark.sql(f"SELECT 1L AS response_id, current_timestamp() AS fetched_at, '[{good}, 5, {good}]' AS body")
+    assert departures_from_payloads(rows).count() == 2
+    assert [r["element_index"] for r in departure_payload_faults(rows).collect()] == [1]
