@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.session import DEFAULT_AS_OF, configure, parse_as_of
-from tarmac.sources import departures_json, weather_json
+from tarmac.sources import departures_json, refetch, weather_json
 from tarmac.sources.tables import read_source
 
 AsOf = str | dt.datetime | None
@@ -68,3 +68,10 @@ def weather_station_days(
         parse_as_of(as_of).date(),
         days_back,
     )
+
+
+def refetch_plan(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Station days whose departures or weather must be requested again."""
+    configure(spark)
+    tables = [read_source(spark, source_dir, t) for t in ("stations", "departure_payloads", "weather_payloads")]
+    return refetch.refetch_plan(*tables, parse_as_of(as_of))

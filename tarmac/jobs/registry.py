@@ -21,6 +21,8 @@ JOBS = {
         "route_delay_stats", "route_delay_percentiles_approx", "distinct_routes_approx",
         "delay_histogram", "hourly_departure_load", "departures_per_airport_cap",
         "unknown_airport_codes", "route_delay_trend", "airline_punctuality_ranking",
+        "delay_by_destination", "delay_propagation", "weather_disruption_episodes",
+        "dashboard_refresh",
     )},
     **{n: getattr(checks, n) for n in (
         "check_airline_not_null", "check_schema", "check_freshness", "check_not_empty",
@@ -33,6 +35,7 @@ JOBS = {
     **{n: getattr(ingest, n) for n in (
         "departures_json_ingest", "departure_payload_quarantine", "departures_extract_window",
         "weather_json_ingest", "weather_payload_quarantine", "weather_station_days",
+        "refetch_plan",
     )},
     **{n: getattr(models, n) for n in ("delay_weather_regression", "on_time_risk_model")},
     **{n: getattr(pipeline, n) for n in (

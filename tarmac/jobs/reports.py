@@ -6,8 +6,13 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.operators import dashboard, episodes, rotations
 from tarmac.operators import reports as R
+from tarmac.operators.validation import validated_departures
+from tarmac.operators.weather import cleaned_weather, weather_latest_per_hour
+from tarmac.plans.merge import keyed, latest_per_key
 from tarmac.plans.stage import StagePlan
 from tarmac.session import DEFAULT_AS_OF
 from tarmac.sources.tables import read_source
@@ -259,3 +264,43 @@ def airline_punctuality_ranking(
 ) -> DataFrame:
     """Airlines ranked by on-time share across the network."""
     return R.airline_punctuality_ranking(_plan(spark, source_dir, as_of, warehouse).flights, min_flights)
+
+
+def delay_by_destination(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
+    """Weekly mean delay and on-time share per destination airport."""
+    return R.delay_by_destination(_plan(spark, source_dir, as_of, warehouse).cleaned)
+
+
+def delay_propagation(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The delay each aircraft carried from its previous departure into the next one."""
+    p = _plan(spark, source_dir, as_of)
+    latest = latest_per_key(keyed(p.departures_raw))
+    flights = validated_departures(latest, p.as_of, p.local_tz)
+    return rotations.delay_propagation(flights, read_source(spark, source_dir, "aircraft_assignments"))
+
+
+def weather_disruption_episodes(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Spells of extreme weather per airport, with the departures they hit."""
+    p = _plan(spark, source_dir, as_of)
+    latest = weather_latest_per_hour(p.weather_raw).withColumn("source_timestamp", F.lit(None).cast("string"))
+    return episodes.weather_disruption_episodes(p.cleaned, cleaned_weather(latest, p.as_of))
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: AsOf = DEFAULT_AS_OF,
+    first_day: dt.date | None = dt.date(2025, 3, 15),
+    last_day: dt.date | None = dt.date(2025, 3, 21),
+    airlines: Sequence[str] = ("HV", "QL"),
+    airports: Sequence[str] = (),
+) -> DataFrame:
+    """All dashboard reports for one choice of days, airlines and origin airports.
+
+    Departures are chosen after cleaning, so imputed times still rest on all of them.
+    """
+    p = _plan(spark, source_dir, as_of)
+    cut = [dashboard.chosen(d, first_day, last_day, airlines, airports) for d in (p.flights, p.validated, p.cleaned_marked)]
+    return dashboard.dashboard(*cut, p.as_of, p.local_tz)

@@ -139,10 +139,6 @@ def on_time_rolling_7d(flights: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def _grouping_value(expr: Column, name: str) -> Column:
-    return F.when(F.grouping(name) == 0, expr.cast("string"))
-
-
 def delay_breakdown(flights: DataFrame, local_tz: str = LOCAL_TZ) -> DataFrame:
     """Delay and punctuality per airline, origin, day, weekday and part of day,
     plus the grand total, computed in one pass with grouping sets."""
@@ -498,3 +494,9 @@ def airline_punctuality_ranking(flights: DataFrame, min_flights: int = 1) -> Dat
     )
     league = Window.orderBy(F.desc("on_time_percent"))
     return per_airline.withColumn("rank", F.rank().over(league).cast("bigint"))
+
+
+def delay_by_destination(cleaned: DataFrame) -> DataFrame:
+    """Weekly flights, mean delay and on-time share per destination, weeks starting on Monday (UTC day)."""
+    week = F.date_trunc("week", flight_day()).cast("date")
+    return cleaned.groupBy("arrival_airport_icao", week.alias("week_start")).agg(*_punctuality())

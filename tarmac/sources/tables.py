@@ -27,6 +27,10 @@ SOURCE_SCHEMAS = {
     ),
     "stations": "iata STRING, lat DOUBLE, lon DOUBLE",
     "airport_lines": "line_no BIGINT, line STRING",
+    "aircraft_assignments": (
+        "assignment_id BIGINT, flight_number STRING, flight_date DATE, registration STRING, "
+        "recorded_at TIMESTAMP"
+    ),
 }
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 

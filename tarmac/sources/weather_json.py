@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,8 +80,8 @@ def hourly_weather_from_payloads(payloads: DataFrame, extra: list[str] | None =
     )
 
 
-def weather_payload_faults(payloads: DataFrame) -> DataFrame:
-    """Responses that give no or incomplete hourly rows, with the first reason.
+def payload_fault() -> Column:
+    """First reason why a response gives no or incomplete hourly rows, NULL if it is complete.
 
     ``no_hourly`` (no hourly object, error bodies included), ``no_temperature``,
     ``short_arrays`` (any of the three arrays under 24 entries, or absent), and
@@ -94,13 +94,17 @@ def weather_payload_faults(payloads: DataFrame) -> DataFrame:
     for a in arrays:
         short = short | F.coalesce(F.size(a) < HOURS_PER_DAY, F.lit(True))
         has_null = has_null | F.coalesce(F.exists(a, lambda x: x.isNull()), F.lit(False))
-    reason = (
+    return (
         F.when(h.isNull(), "no_hourly")
         .when(h["temperature_2m"].isNull(), "no_temperature")
         .when(short, "short_arrays")
         .when(has_null, "null_values")
     )
-    return payloads.select("fetch_id", "lat", "lon", "day", reason.alias("reason")).where(
+
+
+def weather_payload_faults(payloads: DataFrame) -> DataFrame:
+    """Responses that give no or incomplete hourly rows, with the first reason."""
+    return payloads.select("fetch_id", "lat", "lon", "day", payload_fault().alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
