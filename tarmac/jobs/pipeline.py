@@ -11,17 +11,21 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.functions.timefmt import utc_instant
 from tarmac.plans import refresh
 from tarmac.plans.merge import merge_departures
 from tarmac.plans.stage import StagePlan
-from tarmac.plans.warehouse import TABLE_DDL, Warehouse, default_root
+from tarmac.plans.warehouse import HISTORY_TABLE, TABLE_DDL, Warehouse, default_root
 from tarmac.session import DEFAULT_AS_OF, configure, parse_as_of
 from tarmac.sources.tables import read_source
 
 AsOf = str | dt.datetime | None
+WEEKLY_RUNS = ("2025-03-20T12:00:00Z", "2025-03-27T12:00:00Z", "2025-04-03T12:00:00Z", "2025-04-10T12:00:00Z")
 
 
 def open_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None) -> Warehouse:
@@ -109,6 +113,25 @@ def metrics_backfill(
     return refresh.backfill_days(wh, plan.flights, first_day, last_day)
 
 
+def metrics_history(
+    spark: SparkSession, source_dir: str, run_times: Sequence[AsOf] = WEEKLY_RUNS, warehouse: str | None = None
+) -> DataFrame:
+    """Gold figures as each run saw them, to compare first publications with later corrections.
+
+    A run sees only what had landed by its time and owns one partition of the
+    history, so repeating it adds nothing and other runs keep their rows.
+    """
+    wh = open_warehouse(spark, source_dir, warehouse)
+    for time in run_times:
+        as_of = parse_as_of(time)
+        landed = F.col("created_at") <= utc_instant(as_of)
+        seen = [read_source(spark, source_dir, t).where(landed) for t in ("departures_raw", "weather_raw")]
+        gold = StagePlan(*seen, read_source(spark, source_dir, "airport_lines"), as_of).gold
+        wh.replace_partitions(gold.withColumn("run_at", utc_instant(as_of)), HISTORY_TABLE)
+    history = wh.read(HISTORY_TABLE)
+    return history.select("run_at", *[c for c in history.columns if c != "run_at"])
+
+
 def departures_merge(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:

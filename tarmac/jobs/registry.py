@@ -40,6 +40,7 @@ JOBS = {
     **{n: getattr(models, n) for n in ("delay_weather_regression", "on_time_risk_model")},
     **{n: getattr(pipeline, n) for n in (
         "layer_tables_create", "raw_layer_load", "full_refresh", "metrics_backfill",
+        "metrics_history",
         "departures_merge", "departures_incremental_ingest", "weather_incremental_ingest",
     )},
 }

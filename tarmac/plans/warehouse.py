@@ -111,6 +111,14 @@ TABLE_DDL: dict[str, str] = {
         "avg_temperature_c DOUBLE, avg_wind_speed_kph DOUBLE, avg_precipitation_mm DOUBLE, "
         "night_flight_count BIGINT, day_flight_count BIGINT, flight_day DATE"
     ),
+    "metrics.metrics_history": (
+        "flight_day DATE, airport_name STRING, departure_airport_icao_code STRING, "
+        "airline_name STRING, airline_iata_code STRING, total_flights BIGINT, "
+        "completed_flights BIGINT, avg_delay_min DOUBLE, on_time_percent DOUBLE, "
+        "extreme_weather_flights BIGINT, avg_temperature_c DOUBLE, avg_wind_speed_kph DOUBLE, "
+        "avg_precipitation_mm DOUBLE, night_flight_count BIGINT, day_flight_count BIGINT, "
+        "run_at TIMESTAMP"
+    ),
     "metrics.daily_flight_counts": "flight_day DATE, flight_count BIGINT",
     "metrics.delay_by_airline": "airline_iata_code STRING, avg_delay_min DOUBLE",
     "metrics.flights_per_airport_day": "airport STRING, day DATE, total_flights BIGINT",
@@ -137,8 +145,10 @@ TABLE_DDL: dict[str, str] = {
 PARTITIONS: dict[str, str] = {
     "gold.flight_weather_airport_metrics": "flight_day",
     "stage.flights_merged": "flight_date",
+    "metrics.metrics_history": "run_at",
 }
 GOLD_TABLE = "gold.flight_weather_airport_metrics"
+HISTORY_TABLE = "metrics.metrics_history"
 
 log = logging.getLogger("tarmac.warehouse")
 OWN_PROPERTY = "tarmac.layer_table"  # marks the catalog entries made here

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from tarmac.jobs import reports as jobs
+from tarmac.jobs.pipeline import metrics_history
 from tarmac.operators import dashboard, episodes, rotations
 from tarmac.operators import reports as R
 from tarmac.session import configure
@@ -118,3 +119,12 @@ def test_dashboard_counts_only_chosen_departures(spark, small_dir):
     items = {r.item for r in board}
     assert {i for i in items if i.startswith("airline_iata_code|")} == {"airline_iata_code|HV"}
     assert all("2025-03-15" <= i.split("|")[1] <= "2025-03-21" for i in items if i.startswith("flight_day|"))
+
+
+def test_history_keeps_each_run_as_it_was(spark, small_dir, scratch_dir):
+    first, second = "2025-03-20T12:00:00Z", "2025-04-10T12:00:00Z"
+    once = {tuple(r) for r in metrics_history(spark, small_dir, [first], scratch_dir).collect()}
+    both = [tuple(r) for r in metrics_history(spark, small_dir, [second, first], scratch_dir).collect()]
+    assert len(both) == len(set(both)) and {r for r in both if r[0] == dt.datetime(2025, 3, 20, 12)} == once
+    late = {r[1:] for r in both if r[0] == dt.datetime(2025, 4, 10, 12)}
+    assert once and late and max(r[0] for r in late) > max(r[1] for r in once)
