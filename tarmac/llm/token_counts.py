@@ -1,55 +1,77 @@
 """Token counts: pieces are counted once per distinct word and summed per document.
 
-Each batch of documents is split into words, its distinct words are counted once,
-and the counts are joined to the words of every document. Ids are never built, no
-row is shuffled, and a worker remembers the words of earlier batches.
+The vocabulary's pieces hold spaces only at their start and never a line break, so
+a text's tokens are those of its words, each with the spaces before it. The corpus'
+distinct words go through the tokenizer once. Their counts are joined to the words
+of every document in two parts: a frequent word meets its count where the document
+is read, a rare one is shuffled to it. Token ids are never kept.
+
+A word is frequent if it makes up more than one in ``FREQUENT`` of all words. So
+there are fewer than ``FREQUENT`` such words however large the corpus is, and no
+rare word is common enough to burden a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import text_rows
-from tarmac.llm.tokens import WordCounter, ready, tokenizer_bytes
+from tarmac.llm.common import stored, text_rows
+from tarmac.llm.tokens import PieceCounter, ready, tokenizer_bytes
 
 MODEL = "piece_bpe_32k.model"
-CHARS_AT_ONCE = 8_000_000
+FREQUENT = 500_000
+LONG = 100  # characters from which a word is never sent to all workers
+
 
+def words_of(text: Column) -> Column:
+    """Words of ``text``, each with the spaces or the line break before it.
 
-def _in_blocks(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of some MB together, so that long texts don't pile up in memory."""
-    block, size = [], 0
-    for text in texts:
-        block.append(text)
-        size += len(text)
-        if size >= CHARS_AT_ONCE:
-            yield block
-            block, size = [], 0
-    yield block
+    The tokenizer reads a text as if a space stood before it, and the mark that it
+    writes for spaces as a space.
+    """
+    spaced = F.concat(F.lit(" "), F.translate(text, "▁", " "))
+    return F.when(text != "", F.split(spaced, r"(?<! )(?= )|(?=\n)", -1))
 
 
-def token_counter(model: str = MODEL, folder: str | None = None) -> Callable[[Column], Column]:
-    """A column function that gives the number of tokens of each text; null texts have none."""
+def piece_counter(model: str = MODEL, folder: str | None = None) -> Callable[[Column], Column]:
+    """A column function that gives the number of pieces of each word."""
     content = tokenizer_bytes(model, folder)
 
     @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        counter = ready(WordCounter, content)
-        return pd.Series([n for block in _in_blocks(texts.fillna("").tolist()) for n in counter.count(block)], dtype="int64")
+    def pieces(words: pd.Series) -> pd.Series:
+        return pd.Series(ready(PieceCounter, content).count(words.tolist()), dtype="int64")
 
-    return count
+    return pieces
 
 
 def count_tokens(documents: DataFrame, limit: int = 4096, folder: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than ``limit`` tokens.
 
-    One row per row of ``documents``; an empty table gives an empty result.
+    One row per row of ``documents``, repeated ones included; null and empty texts
+    have no tokens and an empty table gives an empty result.
     """
-    count = token_counter(folder=folder)
     rows = text_rows(documents, "doc_id", "text")
-    counted = rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), count("text").alias("n_tokens"))
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+    distinct = rows.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    vocabulary = stored(distinct.select("word", "n", piece_counter(folder=folder)("word").alias("pieces")), "word-pieces")
+    total = vocabulary.agg(F.sum("n")).first()[0] or 0
+    frequent = (F.col("n") * FREQUENT > total) & (F.length("word") < LONG)
+
+    facts = ["row_id", "doc_id", "n_bytes"]
+    # The id comes first: in one step with the words, each of them would get its own.
+    rows = rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text")
+    words = rows.select(*facts, F.explode_outer(words_of(F.col("text"))).alias("word"))
+    met = words.join(F.broadcast(vocabulary.where(frequent).select("word", "pieces")), "word", "left")
+    rare = F.when(F.col("pieces").isNull(), F.col("word")).alias("word")
+    # One row per document for its frequent words, and one for each of its rare ones.
+    met = met.groupBy(*facts, rare).agg(F.count(F.lit(1)).alias("times"), F.coalesce(F.sum("pieces"), F.lit(0)).alias("tokens"))
+    met = stored(met, "document-words")
+    late = met.where("word is not null").join(vocabulary.where(~frequent).select("word", "pieces"), "word")
+    sums = met.where("word is null").select(*facts, "tokens").unionByName(
+        late.select(*facts, (F.col("times") * F.col("pieces")).alias("tokens"))
+    )
+    counted = sums.groupBy(*facts).agg(F.sum("tokens").alias("n_tokens"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -1,7 +1,7 @@
-"""Token ids and counts of whole texts, looked up word by word.
+"""Token ids of texts and piece counts of words.
 
-Both vocabularies never merge across white space, so a text's tokens are those of
-its words. Each worker keeps the words it has met, up to a fixed number, and
+The vocabularies never merge across white space, so a text's tokens are those of
+its words. For ids each worker keeps the words it has met, up to a fixed number, and
 tokenises a word once; texts for which that would not hold go to the tokenizer whole.
 """
 
@@ -58,33 +58,24 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
-class WordCounter:
-    """Token counts of a sentencepiece model (.model) whose pieces hold spaces only at their start."""
+class PieceCounter:
+    """Piece counts of words under a sentencepiece model (.model).
+
+    A line break is a piece of its own that nothing merges with. Put before a word
+    it keeps the model from adding a space there.
+    """
+
+    BREAK = "\n"
 
     def __init__(self, content: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_proto=content)
-        self.known: dict[str, int] = {}
+        self.extra = len(self.model.encode(self.BREAK))
 
-    def count(self, texts: list[str]) -> list[int]:
-        """Tokens of each text.
-
-        Words are counted once for all texts and then summed by how often each text
-        has them. A line break starts a word of its own, whose count then holds one
-        space too many.
-        """
-        split = [text.replace("\n", " \n").split(" ") for text in texts]
-        if len(self.known) > WORDS_KEPT:
-            self.known = {}
-        new = list(set().union(*split).difference(self.known)) if split else []
-        for word, pieces in zip(new, self.model.encode(new, num_threads=1)):
-            self.known[word] = len(pieces) - word.startswith("\n")
-        # An empty word means spaces in a row or at an end, which can merge with each other.
-        return [
-            len(self.model.encode(text, num_threads=1)) if "" in words else sum(map(self.known.__getitem__, words))
-            for text, words in zip(texts, split)
-        ]
+    def count(self, words: list[str]) -> list[int]:
+        """Pieces of each word, which starts with the spaces before it."""
+        return [len(pieces) - self.extra for pieces in self.model.encode([self.BREAK + word for word in words], num_threads=1)]
 
 
 _READY: dict[tuple[type, int], object] = {}
