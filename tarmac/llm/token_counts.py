@@ -1,7 +1,8 @@
 """Token counts: pieces are counted once per distinct word and summed per document.
 
-The vocabulary's pieces hold spaces only at their start and never a line break, so
-a text's tokens are those of its words, each with the spaces before it. The corpus'
+The vocabulary's pieces hold spaces only at their start, never a line break, and no
+other character right after a letter. So a text's tokens are those of its words, each
+with the spaces before it, and of the signs between them. The corpus'
 distinct words go through the tokenizer once. Their counts are joined to the words
 of every document in two parts: a frequent word meets its count where the document
 is read, a rare one is shuffled to it. Token ids are never kept.
@@ -23,18 +24,18 @@ from tarmac.llm.common import stored, text_rows
 from tarmac.llm.tokens import PieceCounter, ready, tokenizer_bytes
 
 MODEL = "piece_bpe_32k.model"
-FREQUENT = 500_000
+FREQUENT = 2_000_000
 LONG = 100  # characters from which a word is never sent to all workers
 
 
 def words_of(text: Column) -> Column:
-    """Words of ``text``, each with the spaces or the line break before it.
+    """Words of ``text``, each with the spaces or the line break before it, and the signs behind words.
 
     The tokenizer reads a text as if a space stood before it, and the mark that it
     writes for spaces as a space.
     """
     spaced = F.concat(F.lit(" "), F.translate(text, "▁", " "))
-    return F.when(text != "", F.split(spaced, r"(?<! )(?= )|(?=\n)", -1))
+    return F.when(text != "", F.split(spaced, r"(?<=\p{L})(?=\P{L})|(?<! )(?= )|(?=\n)", -1))
 
 
 def piece_counter(model: str = MODEL, folder: str | None = None) -> Callable[[Column], Column]:
@@ -65,13 +66,10 @@ def count_tokens(documents: DataFrame, limit: int = 4096, folder: str | None = N
     rows = rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text")
     words = rows.select(*facts, F.explode_outer(words_of(F.col("text"))).alias("word"))
     met = words.join(F.broadcast(vocabulary.where(frequent).select("word", "pieces")), "word", "left")
-    rare = F.when(F.col("pieces").isNull(), F.col("word")).alias("word")
-    # One row per document for its frequent words, and one for each of its rare ones.
-    met = met.groupBy(*facts, rare).agg(F.count(F.lit(1)).alias("times"), F.coalesce(F.sum("pieces"), F.lit(0)).alias("tokens"))
-    met = stored(met, "document-words")
-    late = met.where("word is not null").join(vocabulary.where(~frequent).select("word", "pieces"), "word")
-    sums = met.where("word is null").select(*facts, "tokens").unionByName(
-        late.select(*facts, (F.col("times") * F.col("pieces")).alias("tokens"))
-    )
-    counted = sums.groupBy(*facts).agg(F.sum("tokens").alias("n_tokens"))
+    # One row per document for its frequent words, under a key that no word has, and one for each of its rare ones.
+    key = F.coalesce(F.when(F.col("pieces").isNull(), F.col("word")), F.concat(F.lit("\n\n"), F.col("row_id"))).alias("word")
+    met = met.groupBy(*facts, key).agg(F.count(F.lit(1)).alias("times"), F.coalesce(F.sum("pieces"), F.lit(0)).alias("tokens"))
+    late = met.join(vocabulary.where(~frequent).select("word", "pieces"), "word", "left")
+    tokens = F.col("tokens") + F.col("times") * F.coalesce("pieces", F.lit(0))
+    counted = late.groupBy(*facts).agg(F.sum(tokens).alias("n_tokens"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
