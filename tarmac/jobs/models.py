@@ -25,6 +25,7 @@ def on_time_risk_model(
     spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, holdout_days: int = 7
 ) -> DataFrame:
     """Per-departure probability of leaving more than 15 minutes late."""
-    plan = StagePlan.from_sources(spark, source_dir, as_of)
+    # A fitted model travels to the workers with its session, which fails once that has observed a write.
+    plan = StagePlan.from_sources(spark.newSession(), source_dir, as_of)
     flights = flight_rows(plan.cleaned_marked, plan.weather, plan.airports)
     return models.on_time_risk(flights, plan.as_of, holdout_days, plan.local_tz)

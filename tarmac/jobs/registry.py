@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tarmac.jobs import checks, ingest, models, pipeline, reports, stage
+from tarmac.jobs import checks, ingest, models, pipeline, publish, reports, stage
 
 JOBS = {
     **{n: getattr(stage, n) for n in (
@@ -43,4 +43,14 @@ JOBS = {
         "metrics_history",
         "departures_merge", "departures_incremental_ingest", "weather_incremental_ingest",
     )},
+    # These also store their result as a warehouse table or log counts, and so replace the jobs above.
+    **{n: getattr(publish, n) for n in (
+        "daily_metrics", "departures_validated", "departures_cleaned",
+        "departures_quarantine", "weather_cleaned", "weather_latest_per_hour",
+        "airports_csv_parse", "airports_cleaned", "departures_with_weather",
+        "departures_enriched", "daily_flight_counts", "delay_by_airline",
+        "flights_per_airport_day", "top_delayed_routes", "weather_impact_scores",
+        "extreme_weather_departures", "departure_payload_quarantine",
+        "departures_json_ingest", "weather_json_ingest", "table_profiles",
+    )},
 }

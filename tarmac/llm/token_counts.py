@@ -61,15 +61,23 @@ def count_tokens(documents: DataFrame, limit: int = 4096, folder: str | None = N
     total = vocabulary.agg(F.sum("n")).first()[0] or 0
     frequent = (F.col("n") * FREQUENT > total) & (F.length("word") < LONG)
 
-    facts = ["row_id", "doc_id", "n_bytes"]
     # The id comes first: in one step with the words, each of them would get its own.
     rows = rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text")
-    words = rows.select(*facts, F.explode_outer(words_of(F.col("text"))).alias("word"))
+    # A null word closes every document, also an empty one, and carries what describes it.
+    closed = F.concat(F.coalesce(words_of(F.col("text")), F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))
+    words = rows.select("row_id", "doc_id", "n_bytes", F.explode(closed).alias("word"))
     met = words.join(F.broadcast(vocabulary.where(frequent).select("word", "pieces")), "word", "left")
     # One row per document for its frequent words, under a key that no word has, and one for each of its rare ones.
-    key = F.coalesce(F.when(F.col("pieces").isNull(), F.col("word")), F.concat(F.lit("\n\n"), F.col("row_id"))).alias("word")
-    met = met.groupBy(*facts, key).agg(F.count(F.lit(1)).alias("times"), F.coalesce(F.sum("pieces"), F.lit(0)).alias("tokens"))
+    is_rare = F.col("pieces").isNull() & F.col("word").isNotNull()
+    key = F.when(is_rare, F.col("word")).otherwise(F.concat(F.lit("\n\n"), F.col("row_id")))
+    facts = [F.when(~is_rare, F.col(c)).alias(c) for c in ("doc_id", "n_bytes")]
+    # The amount counts the pieces of frequent words and the occurrences of a rare one.
+    amount = F.when(is_rare, 1).otherwise(F.coalesce("pieces", F.lit(0)))
+    met = met.groupBy("row_id", key.alias("word"), *facts).agg(F.sum(amount).alias("amount"))
     late = met.join(vocabulary.where(~frequent).select("word", "pieces"), "word", "left")
-    tokens = F.col("tokens") + F.col("times") * F.coalesce("pieces", F.lit(0))
-    counted = late.groupBy(*facts).agg(F.sum(tokens).alias("n_tokens"))
+    counted = late.groupBy("row_id").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("n_bytes").alias("n_bytes"),
+        F.sum(F.col("amount") * F.coalesce("pieces", F.lit(1))).alias("n_tokens"),
+    )
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

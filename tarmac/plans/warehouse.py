@@ -304,9 +304,9 @@ class Warehouse:
         """Append ``df`` to ``table``."""
         return self._write(df, table, "append")
 
-    def replace_partitions(self, df: DataFrame, table: str) -> WriteResult:
+    def replace_partitions(self, df: DataFrame, table: str, extra_metrics: dict | None = None) -> WriteResult:
         """Replace the partitions present in ``df``; other partitions stay."""
-        return self._write(df, table, "overwrite", dynamic=True)
+        return self._write(df, table, "overwrite", dynamic=True, extra_metrics=extra_metrics)
 
     def insert_select(self, table: str, select_sql: str) -> None:
         """Append the rows of a SELECT statement to ``table``, by position."""
