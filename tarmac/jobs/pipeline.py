@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.timefmt import utc_instant
-from tarmac.plans import refresh
+from tarmac.plans import landing, refresh, steps
 from tarmac.plans.merge import merge_departures
 from tarmac.plans.stage import StagePlan
 from tarmac.plans.warehouse import HISTORY_TABLE, TABLE_DDL, Warehouse, default_root
@@ -28,10 +28,11 @@ AsOf = str | dt.datetime | None
 WEEKLY_RUNS = ("2025-03-20T12:00:00Z", "2025-03-27T12:00:00Z", "2025-04-03T12:00:00Z", "2025-04-10T12:00:00Z")
 
 
-def open_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None) -> Warehouse:
+def open_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None, part: str = "") -> Warehouse:
+    """The warehouse at ``warehouse``, or the default one; ``part`` sets apart a job that needs tables of its own there."""
     configure(spark)
     full = os.path.normpath(source_dir) if "://" in source_dir else os.path.abspath(source_dir)
-    label = f"{os.path.basename(full)}-{hashlib.sha256(full.encode()).hexdigest()[:12]}"
+    label = f"{os.path.basename(full)}-{hashlib.sha256(full.encode()).hexdigest()[:12]}{part}"
     return Warehouse(spark, warehouse or default_root(spark, label))
 
 
@@ -166,3 +167,33 @@ def weather_incremental_ingest(
     wh = open_warehouse(spark, source_dir, warehouse)
     sink, progress = _stream_paths(wh, "weather_raw_stream")
     return ingest_weather(spark, source_path(source_dir, "weather_payloads"), sink, progress)
+
+
+def landing_to_gold_incremental(
+    spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
+    """Carry newly landed responses through the raw and stage tables into gold; returns the gold table."""
+    wh = open_warehouse(spark, source_dir, warehouse, "-landing")
+    departures = departures_incremental_ingest(spark, source_dir, wh.root)
+    hours = weather_incremental_ingest(spark, source_dir, wh.root)
+    landing.quarantine(wh, source_dir)
+    weather = landing.station_hours(hours, read_source(spark, source_dir, "stations"))
+    plan = StagePlan(
+        departures.select(*wh.columns("raw.flights_raw")),
+        weather.select(*wh.columns("raw.weather_raw")),
+        read_source(spark, source_dir, "airport_lines"),
+        parse_as_of(as_of),
+    )
+    return landing.update_gold(wh, plan)
+
+
+def selective_rerun(
+    spark: SparkSession,
+    source_dir: str,
+    step: str = "weather_cleaned",
+    as_of: AsOf = DEFAULT_AS_OF,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Rerun ``step`` and all steps that depend on it; one row per step with its stored rows."""
+    wh = open_warehouse(spark, source_dir, warehouse, "-steps")
+    return steps.rerun(wh, StagePlan.from_sources(spark, source_dir, as_of), step)

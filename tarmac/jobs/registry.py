@@ -40,7 +40,7 @@ JOBS = {
     **{n: getattr(models, n) for n in ("delay_weather_regression", "on_time_risk_model")},
     **{n: getattr(pipeline, n) for n in (
         "layer_tables_create", "raw_layer_load", "full_refresh", "metrics_backfill",
-        "metrics_history",
+        "metrics_history", "selective_rerun", "landing_to_gold_incremental",
         "departures_merge", "departures_incremental_ingest", "weather_incremental_ingest",
     )},
     # These also store their result as a warehouse table or log counts, and so replace the jobs above.

@@ -141,6 +141,8 @@ TABLE_DDL: dict[str, str] = {
         "latitude DOUBLE, longitude DOUBLE, updated_at_weather TIMESTAMP"
     ),
 }
+TABLE_DDL["stage.flights_with_weather"] = TABLE_DDL["metrics.extreme_weather_flights"]
+TABLE_DDL["metrics.step_runs"] = "table_name STRING, rebuilt BOOLEAN, row_count BIGINT"
 # Partition columns (always stored last in the table schema).
 PARTITIONS: dict[str, str] = {
     "gold.flight_weather_airport_metrics": "flight_day",

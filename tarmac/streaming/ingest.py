@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tarmac.sources.departures_json import departures_from_payloads
-from tarmac.sources.weather_json import hourly_weather_from_payloads
+from tarmac.sources.departures_json import departure_payload_faults, departures_from_payloads
+from tarmac.sources.weather_json import hourly_weather_from_payloads, weather_payload_faults
 
 DEPARTURE_PAYLOADS_SCHEMA = T.StructType(
     [
@@ -75,3 +75,15 @@ def ingest_weather(spark: SparkSession, landing: str, sink: str, progress: str)
     """Expand newly landed weather responses into hourly rows appended to ``sink``."""
     payloads = spark.read.schema(WEATHER_PAYLOADS_SCHEMA).parquet(landing)
     return _ingest(payloads, "fetch_id", hourly_weather_from_payloads, sink, progress)
+
+
+def ingest_departure_faults(spark: SparkSession, landing: str, sink: str, progress: str) -> DataFrame:
+    """Append newly landed departure responses and records that give no row to ``sink``, with the reason."""
+    payloads = spark.read.schema(DEPARTURE_PAYLOADS_SCHEMA).parquet(landing)
+    return _ingest(payloads, "response_id", lambda p: departure_payload_faults(p, with_text=True), sink, progress)
+
+
+def ingest_weather_faults(spark: SparkSession, landing: str, sink: str, progress: str) -> DataFrame:
+    """Append newly landed weather responses that give no or incomplete rows to ``sink``, with the reason."""
+    payloads = spark.read.schema(WEATHER_PAYLOADS_SCHEMA).parquet(landing)
+    return _ingest(payloads, "fetch_id", weather_payload_faults, sink, progress)
