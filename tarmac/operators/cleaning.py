@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.numeric import exact_median, ordered_counts
 from tarmac.functions.timefmt import (
     MICROS_PER_DAY,
     MICROS_PER_MINUTE,
@@ -38,18 +39,16 @@ CANCEL_AFTER_MICROS = MICROS_PER_DAY
 def route_median_delay(validated: DataFrame) -> DataFrame:
     """Exact median delay (microseconds) per route over observed departures.
 
-    ``F.median`` is an exact percentile that interpolates the two middle
-    values of an even count. It aggregates partially per task and keeps one
-    counter per distinct delay, so a busy route costs memory in proportion to
-    its distinct delays, not its rows. Departures without an actual time give
-    a NULL delay, which the median skips; aggregating all validated rows
-    (rather than filtering first) keeps this branch identical to the other
-    reader of ``validated``, so Spark reuses one de-duplication exchange.
+    Departures without an actual time have a NULL delay, which the median skips;
+    aggregating all validated rows (rather than filtering first) keeps this
+    branch identical to the other reader of ``validated``, so Spark reuses one
+    de-duplication exchange.
     """
     d = delay_micros(F.col("actual_departure_time"), F.col("scheduled_departure_time"))
     return (
-        validated.groupBy(*ROUTE)
-        .agg(F.count("actual_departure_time").alias("observed"), F.median(d).alias("median_delay_us"))
+        ordered_counts(validated, ROUTE, d)
+        .groupBy(*ROUTE)
+        .agg(F.sum("n").alias("observed"), exact_median().alias("median_delay_us"))
         .where(F.col("observed") > 0)
     )
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.numeric import round2_ratio
+from tarmac.functions.numeric import exact_median, nearest_rank, ordered_counts, round2_mean, round2_ratio
 from tarmac.functions.timefmt import MICROS_PER_MINUTE, local_clock
 from tarmac.operators import measures as M
 from tarmac.operators.cleaning import ROUTE
@@ -326,20 +326,14 @@ def top_delayed_routes(cleaned: DataFrame, k: int = 10) -> DataFrame:
 
 
 def route_delay_stats(cleaned: DataFrame) -> DataFrame:
-    """Exact delay distribution per route: count, mean, median, nearest-rank p90.
-
-    ``median`` and ``percentile_disc`` are exact and aggregate partially per
-    task, keeping one counter per distinct delay value.
-    """
-    d = _delay_minutes()
-    rows = cleaned.where(F.col("actual_departure_time").isNotNull()).select(
-        *ROUTE, d.alias("delay_min")
-    )
-    return rows.groupBy(*ROUTE).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("delay_min").alias("mean_delay_min"),
-        F.median("delay_min").alias("median_delay_min"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY delay_min)").alias("p90_delay_min"),
+    """Exact delay distribution per route: count, mean, median, nearest-rank p90."""
+    minute = F.lit(float(MICROS_PER_MINUTE))
+    delays = ordered_counts(cleaned.where(F.col("actual_departure_time").isNotNull()), ROUTE, M.delay_us())
+    return delays.groupBy(*ROUTE).agg(
+        F.sum("n").alias("n"),
+        (F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n") / minute).alias("mean_delay_min"),
+        (exact_median() / minute).alias("median_delay_min"),
+        (nearest_rank(0.9) / minute).alias("p90_delay_min"),
     )
 
 
@@ -470,12 +464,14 @@ def route_delay_trend(cleaned: DataFrame) -> DataFrame:
     """Weekly delay per route: flights, departures with a delay, rounded mean
     and exact median delay (minutes), weeks starting on Monday (UTC day)."""
     week = F.date_trunc("week", flight_day()).cast("date")
-    d = _delay_minutes()
-    return cleaned.groupBy(week.alias("week_start"), *ROUTE).agg(
-        M.total_flights().alias("flights"),
-        F.count(d).alias("delayed_rows"),
-        M.avg_delay_min().alias("avg_delay_min"),
-        F.median(d).alias("median_delay_min"),
+    keys = ["week_start", *ROUTE]
+    delays = ordered_counts(cleaned.withColumn("week_start", week), keys, M.delay_us())
+    delay_sum = F.sum(F.col("value").cast("decimal(38,0)") * F.col("n"))
+    return delays.groupBy(*keys).agg(
+        F.sum("n_rows").alias("flights"),
+        F.sum("n").alias("delayed_rows"),
+        round2_mean(delay_sum, F.sum("n"), MICROS_PER_MINUTE).alias("avg_delay_min"),
+        (exact_median() / F.lit(float(MICROS_PER_MINUTE))).alias("median_delay_min"),
     )
 
 

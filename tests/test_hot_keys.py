@@ -4,6 +4,7 @@ landing, one busy route and one busy origin. Results must stay whole."""
 from __future__ import annotations
 
 import datetime as dt
+from statistics import median
 
 from pyspark.sql import functions as F
 
@@ -64,3 +65,28 @@ def test_hot_copies_and_busy_route_stay_whole(spark):
     assert gold.agg(F.sum("total_flights")).first()[0] == cleaned.count()
     evb = gold.where("departure_airport_icao_code = 'EVB'").agg(F.sum("total_flights")).first()[0]
     assert evb == cleaned.where("departure_airport_icao = 'EVB'").count()
+
+
+def test_median_of_a_busy_route_with_all_delays_distinct(spark):
+    configure(spark)
+    n = 9000
+    # Made-up departures: a third fly one route, each with a delay of its own, in microseconds.
+    i = F.col("id")
+    start = F.timestamp_micros(F.lit(1_741_000_000_000_000))
+    rows = spark.range(n).select(
+        F.when(i < n // 3, "EVB").otherwise(F.concat(F.lit("O"), i % 50)).alias("departure_airport_icao"),
+        F.lit("DES").alias("arrival_airport_icao"),
+        start.alias("scheduled_departure_time"),
+        F.when(i % 7 > 0, F.timestamp_micros(F.unix_micros(start) + i * i * 7 % 1_000_003)).alias("actual_departure_time"),
+    )
+    delays = {}
+    for k in range(n):
+        if k % 7:
+            delays.setdefault("EVB" if k < n // 3 else f"O{k % 50}", []).append(k * k * 7 % 1_000_003)
+    medians = cleaning.route_median_delay(rows)
+    got = {r.departure_airport_icao: (r.observed, r.median_delay_us) for r in medians.collect()}
+    assert got == {origin: (len(d), median(d)) for origin, d in delays.items()}
+    # Rows are counted per route and delay before a route comes together.
+    plan = medians._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("(")[1].count("#") for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys[-1] == len(cleaning.ROUTE) + 1
