@@ -53,14 +53,15 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         if last.where("up is not null").isEmpty():
             break
         above = last.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("t"), F.col("length").alias("l"))
-        further = last.join(above, ["tree", "up"], "left").select(
+        further = last.where("up is not null").join(above, ["tree", "up"], "left").select(
             "tree",
             "node",
             F.col("next").alias("up"),
             (F.col("total") + F.coalesce("t", F.lit(0.0))).alias("total"),
             (F.col("length") + F.coalesce("l", F.lit(0))).alias("length"),
         )
-        jumps.append(stored(further, "tree-jumps"))
+        # Messages that have reached their root are done, so a few long trees don't keep all others in the joins.
+        jumps.append(stored(further.unionByName(last.where("up is null")), "tree-jumps"))
 
     rooted = jumps[-1].where("up is null").select("tree", "node", "total", "length")
     parents = nodes.select("tree", F.col("parent").alias("node")).where("node is not null")
