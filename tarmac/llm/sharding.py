@@ -2,10 +2,10 @@
 
 Balanced label propagation. Linked rows (here: equal texts) start where an even
 deal puts them. In each round a group's rows are drawn to the shard that already
-holds most of the group and still has room, and move there up to that room.
-Groups move in cells, the rows that share a group and a first shard, so a group
-of a third of all rows stays a handful of small cells. At the end, unlinked rows
-fill what is left, which makes the shard sizes differ by one row at most.
+holds most of the group and still has room for some of the others, and move there
+up to that room. Groups move in cells, the rows that share a group and a hash, so a
+group of a third of all rows stays a few hundred small cells. At the end, unlinked
+rows fill what is left, which makes the shard sizes differ by one row at most.
 
 Built-in expressions only. Rows with a null link key are linked to nothing.
 """
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.common import numbered, stored
 
+# Cells that a large group has on each shard at first; smaller cells fill a shard further.
+CELLS = 8
+
 
 def _quotas(total: int, shards: int) -> list[int]:
     return [total // shards + (s < total % shards) for s in range(shards)]
@@ -32,21 +35,33 @@ def propagate(cells: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
     for _ in range(rounds):
         load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = [q - load.get(s, 0) for s, q in enumerate(quotas)]
-        votes = cells.groupBy("link", "shard").agg(F.sum("n").alias("votes")).withColumn("room", _per_shard(room))
+        votes = cells.groupBy("link", "shard").agg(F.sum("n").alias("votes"), F.min("n").alias("least"))
         # More of the group wins; a hash settles ties, so that they don't favour any shard.
-        votes = votes.withColumn("pull", F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard"))
-        targets = votes.groupBy("link").agg(F.max(F.when(F.col("room") > 0, F.col("pull"))).alias("best")).where("best is not null")
-        here = votes.select("link", "shard", "pull")
-        # A cell leaves only for a stronger pull, so no two shards swap cells for ever.
-        moves = F.coalesce(F.col("best") > F.col("pull"), F.lit(False)).alias("moves")
-        wants = cells.join(here, ["link", "shard"]).join(targets, "link", "left")
-        wants = stored(wants.select("link", "home", "n", "shard", F.col("best.shard").alias("target"), moves), "shard-moves")
+        spot = F.struct("votes", F.xxhash64("link", "shard").alias("tie"), "shard", "least", _per_shard(room).alias("room"))
+        spots = votes.groupBy("link").agg(F.collect_list(spot).alias("spots")).where(F.size("spots") > 1)
+        # A cell moves only where more of its group comes together, so none goes back and forth.
+        gains = lambda to, n, votes: to["votes"] + n > votes
+        # A shard without room for any cell that would come is no target, however much of the group it holds.
+        comes = lambda to, s: (s["shard"] != to["shard"]) & (s["least"] <= to["room"]) & gains(to, s["least"], s["votes"])
+        targets = F.reverse(F.array_sort(F.filter("spots", lambda to: F.exists("spots", lambda s: comes(to, s)))))
+        targets = spots.select("link", targets.alias("targets")).where(F.size("targets") > 0)
+        total = lambda parts: F.aggregate(parts, F.lit(0).cast("long"), lambda n, part: n + part["room"])
+        upto = lambda to, k: F.struct(to.alias("to"), total(F.slice("targets", 1, k + 1)).alias("upto"))
+        targets = targets.select("link", F.transform("targets", upto).alias("targets"))
+        # A group's smallest parts go first, so that it leaves shards; what the first target can't hold goes to the next.
+        queue = Window.partitionBy("link").orderBy("votes", "shard", "home").rowsBetween(Window.unboundedPreceding, 0)
+        wants = cells.join(votes.select("link", "shard", "votes"), ["link", "shard"]).withColumn("queue", F.sum("n").over(queue))
+        wants = wants.join(targets, "link", "left").withColumn("best", F.get(F.filter("targets", lambda t: t["upto"] >= F.col("queue")), F.lit(0))["to"])
+        to = F.col("best")
+        moves = (to["shard"] != F.col("shard")) & (F.col("n") <= to["room"]) & gains(to, F.col("n"), F.col("votes"))
+        moves = F.coalesce(moves, F.lit(False)).alias("moves")
+        wants = stored(wants.select("link", "home", "n", "shard", "votes", to["shard"].alias("target"), moves), "shard-moves")
         movers = wants.where("moves").withColumn("lane", F.pmod(F.xxhash64("link"), F.lit(64)))
         # Room is given out by running totals: first over the lanes of a shard, then within a lane.
         lanes = movers.groupBy("target", "lane").agg(F.sum("n").alias("lane_n"))
         earlier = Window.partitionBy("target").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
         lanes = lanes.select("target", "lane", F.coalesce(F.sum("lane_n").over(earlier), F.lit(0)).alias("before"))
-        within = Window.partitionBy("target", "lane").orderBy("link", "home").rowsBetween(Window.unboundedPreceding, 0)
+        within = Window.partitionBy("target", "lane").orderBy("link", "votes", "shard", "home").rowsBetween(Window.unboundedPreceding, 0)
         granted = (
             movers.withColumn("upto", F.sum("n").over(within))
             .join(lanes, ["target", "lane"])
@@ -75,11 +90,11 @@ def assign_shards(rows: DataFrame, link_col: str, shards: int, rounds: int = 12)
     keyed = rows.select(F.monotonically_increasing_id().alias("row_id"), F.col(link_col).alias("link"), F.struct("*").alias("row"))
     keyed = stored(keyed, "shard-rows")
     quotas = _quotas(keyed.count(), shards)
-    home = F.pmod(F.xxhash64("row_id"), F.lit(shards)).cast("int")
+    home = F.pmod(F.xxhash64("row_id"), F.lit(shards * CELLS)).cast("int")
     sizes = keyed.where("link is not null").groupBy("link", home.alias("home")).agg(F.count(F.lit(1)).alias("n"))
     sizes = stored(sizes, "shard-groups")
     linked = sizes.groupBy("link").agg(F.sum("n").alias("group_n")).where("group_n > 1").select("link")
-    cells = stored(sizes.join(linked, "link", "left_semi").withColumn("shard", F.col("home")), "shard-cells")
+    cells = stored(sizes.join(linked, "link", "left_semi").withColumn("shard", F.col("home") % shards), "shard-cells")
     cells = propagate(cells, quotas, rounds)
 
     placed = keyed.withColumn("home", home).join(cells.select("link", "home", "shard"), ["link", "home"], "left")
