@@ -1,9 +1,10 @@
 """Benchmark decontamination: find passages of test items in documents.
 
 Items and texts are reduced to the same words: ASCII lower case, split at ASCII
-characters that are neither letters nor digits. One Aho-Corasick automaton holds
-every window of 13 consecutive item words (a shorter item is one window) and reads
-each text once. Matches are mapped back to the words and characters of the original.
+characters that are neither letters nor digits. A table keyed by word numbers
+holds every window of 13 consecutive item words (a shorter item is one window), and
+each text's windows are looked up in it. Matches are mapped back to the characters of
+the original.
 
 Null texts and texts without words match nothing; items without words are ignored,
 as are items without an id. Repeated item rows count as one item.
@@ -12,6 +13,8 @@ as are items without an id. Repeated item rows count as one item.
 from __future__ import annotations
 
 import re
+import uuid
+from array import array
 from collections.abc import Callable
 
 import pandas as pd
@@ -24,58 +27,52 @@ WINDOW = 13
 # ASCII letters (as lower case) and digits stay, as do all bytes of other characters; the rest are gaps.
 FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-# Test sets are small; a larger one is searched in blocks of this many characters, one automaton at a time.
-BLOCK_CHARS = 50_000_000
+# A larger test set is searched in blocks of about this many words, one table at a time.
+# A table takes about 250 bytes a word (measured with a million distinct windows).
+BLOCK_WORDS = 1_000_000
 HITS = "struct<n_words:bigint,hits:array<struct<first_word:bigint,end_word:bigint,start:bigint,end:bigint,item_id:string>>>"
 
-_AUTOMATA: dict[int, object] = {}
+_TABLES: dict[str, tuple[dict[bytes, int], dict[int, dict[bytes, tuple[str, ...]]]]] = {}
 
 
 def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(FOLD).split()
 
 
-def windows(items: list[tuple[str, str]], size: int = WINDOW) -> dict[str, tuple[int, tuple[str, ...]]]:
-    """Each window as it stands in a folded text, with its number of words and the items that hold it."""
-    found: dict[str, tuple[int, set[str]]] = {}
+def window_table(items: list[tuple[str, str]], size: int = WINDOW) -> tuple[dict[bytes, int], dict[int, dict[bytes, tuple[str, ...]]]]:
+    """Numbers of the items' words, and by length in words the items that hold each window of packed numbers."""
+    numbers: dict[bytes, int] = {}
+    shared: dict[tuple[str, ...], tuple[str, ...]] = {}  # windows of the same items hold one object
+    table: dict[int, dict[bytes, tuple[str, ...]]] = {}
     for item_id, text in items:
-        words = words_of(text)
-        for at in range(max(1, len(words) - size + 1) if words else 0):
-            part = words[at : at + size]
-            key = (b" " + b" ".join(part) + b" ").decode("latin-1")
-            found.setdefault(key, (len(part), set()))[1].add(item_id)
-    return {key: (n, tuple(sorted(ids))) for key, (n, ids) in found.items()}
-
-
-def _automaton(patterns: dict[str, tuple[int, tuple[str, ...]]]):
-    key = hash(frozenset(patterns.items()))
-    if key not in _AUTOMATA:
-        import ahocorasick
-
-        built = ahocorasick.Automaton()
-        for pattern, value in patterns.items():
-            built.add_word(pattern, value)
-        built.make_automaton()
-        _AUTOMATA.clear()
-        _AUTOMATA[key] = built
-    return _AUTOMATA[key]
-
-
-def search(text: str, automaton) -> tuple[int, list[tuple[int, int, int, int, str]]]:
+        words = array("I", [numbers.setdefault(w, len(numbers) + 1) for w in words_of(text)])
+        n, packed, width = min(size, len(words)), words.tobytes(), words.itemsize
+        for at in range(len(words) - n + 1) if n else ():
+            own, part = table.setdefault(n, {}), packed[at * width : (at + n) * width]
+            held = own.get(part, ())
+            if item_id not in held:
+                value = tuple(sorted((*held, item_id)))
+                own[part] = shared.setdefault(value, value)
+    return numbers, table
+
+
+def search(text: str, numbers: dict[bytes, int], table: dict[int, dict[bytes, tuple[str, ...]]]) -> tuple[int, list[tuple[int, int, int, int, str]]]:
     """Words of ``text`` and its hits (first_word, end_word, start, end, item_id); touching hits of an item are one."""
     words = words_of(text)
-    folded = (b" " + b" ".join(words) + b" ").decode("latin-1")
+    known = array("I", [numbers.get(w, 0) for w in words])
+    packed, width = known.tobytes(), known.itemsize
+    matches = []
+    for n, own in table.items():
+        parts = (packed[at : at + n * width] for at in range(0, (len(words) - n + 1) * width, width))
+        matches += [(at + n, at, own[part]) for at, part in enumerate(parts) if part in own]
     runs: dict[str, list[list[int]]] = {}
-    seen, at = 0, 0
-    for end, (n, items) in automaton.iter(folded):
-        seen += folded.count(" ", at, end)  # word gaps before the match's last one
-        at = end
+    for end, first, items in sorted(matches):
         for item in items:
             own = runs.setdefault(item, [])
-            if own and seen - n <= own[-1][1]:
-                own[-1][0], own[-1][1] = min(own[-1][0], seen - n), seen
+            if own and first <= own[-1][1]:
+                own[-1][0], own[-1][1] = min(own[-1][0], first), end
             else:
-                own.append([seen - n, seen])
+                own.append([first, end])
     if not runs:
         return len(words), []
     places = [m.span() for m in WORD.finditer(text)]
@@ -84,12 +81,14 @@ def search(text: str, automaton) -> tuple[int, list[tuple[int, int, int, int, st
 
 def hit_finder(items: list[tuple[str, str]]) -> Callable[[Column], Column]:
     """A column function that searches texts for ``items``: (n_words, hits)."""
-    patterns = windows(items)
+    key = uuid.uuid4().hex
 
     @F.pandas_udf(HITS)
     def find(texts: pd.Series) -> pd.DataFrame:
-        automaton = _automaton(patterns) if patterns else None
-        found = [search(t or "", automaton) if automaton else (len(words_of(t or "")), []) for t in texts]
+        if key not in _TABLES:
+            _TABLES.clear()
+            _TABLES[key] = window_table(items)
+        found = [search(t or "", *_TABLES[key]) for t in texts]
         fields = ("first_word", "end_word", "start", "end", "item_id")
         hits = [[dict(zip(fields, hit)) for hit in own] for _, own in found]
         return pd.DataFrame({"n_words": [n for n, _ in found], "hits": hits})
@@ -97,25 +96,24 @@ def hit_finder(items: list[tuple[str, str]]) -> Callable[[Column], Column]:
     return find
 
 
-def item_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> list[list[tuple[str, str]]]:
-    """The benchmark's (id, text) rows in blocks of bounded size, usually one."""
+def item_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[DataFrame]:
+    """The benchmark's (item, words) rows in blocks of about ``BLOCK_WORDS`` words, usually one; no item's text is split."""
     rows = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("words")).dropna().distinct()
-    total = rows.agg(F.sum(F.length("words"))).first()[0] or 0
-    blocks = total // block_chars + 1
+    total = rows.agg(F.sum(F.regexp_count("words", F.lit(WORD.pattern)))).first()[0] or 0
+    blocks = total // BLOCK_WORDS + 1
     part = F.pmod(F.xxhash64("item", "words"), F.lit(blocks))
-    return [[tuple(r) for r in rows.where(part == k).collect()] for k in range(blocks)]
+    return [rows.where(part == k) for k in range(blocks)]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Benchmark passages in every document: (row_id, doc_id, n_words, hits).
+def block_finder(block: DataFrame) -> Callable[[Column], Column]:
+    return hit_finder([tuple(r) for r in block.collect()])
 
-    ``hits`` has, per item and passage, its first and end word, its start and end
-    character in the original text, and the item's id. One row per row of ``docs``.
-    """
-    rows = text_rows(docs, id_col, text_col).withColumn("row_id", F.monotonically_increasing_id())
+
+def _passages(rows: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+    """Passages of all blocks in ``rows`` (row_id, doc_id, text); only one block is in memory at a time."""
     found = [
-        stored(rows.select("row_id", "doc_id", hit_finder(block)("text").alias("found")).select("row_id", "doc_id", "found.*"), "passages")
-        for block in item_blocks(benchmark)
+        stored(rows.select("row_id", "doc_id", block_finder(block)("text").alias("found")).select("row_id", "doc_id", "found.*"), "passages")
+        for block in blocks
     ]
     if len(found) == 1:
         return found[0]
@@ -126,6 +124,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     return every.groupBy("row_id", "doc_id").agg(F.first("n_words").alias("n_words"), merged.alias("hits"))
 
 
+def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Benchmark passages in every document: (row_id, doc_id, n_words, hits).
+
+    ``hits`` has, per item and passage, its first and end word, its start and end
+    character in the original text, and the item's id. One row per row of ``docs``.
+    """
+    rows = text_rows(docs, id_col, text_col).withColumn("row_id", F.monotonically_increasing_id())
+    blocks = item_blocks(benchmark)
+    return _passages(rows if len(blocks) == 1 else stored(rows, "passage-rows"), blocks)
+
+
 def hit_words(hits: Column) -> Column:
     """Number of words inside any of the sorted ``hits``, each counted once."""
 
@@ -164,8 +173,11 @@ def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     blocks = item_blocks(benchmark)
     if len(blocks) == 1:
-        found = documents.select(F.struct("*").alias("row"), hit_finder(blocks[0])("text").alias("found"))
+        found = documents.select(F.struct("*").alias("row"), block_finder(blocks[0])("text").alias("found"))
         kept = judged(found.select("row", "found.*")).where(~F.col("contaminated"))
-        return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in documents.columns])
-    bad = judged(find_passages(documents, benchmark)).where("contaminated").select("doc_id")
-    return documents.join(bad.distinct(), "doc_id", "left_anti").select(documents.columns)
+    else:
+        rows = stored(documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "passage-rows")
+        texts = rows.select("row_id", F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text"))
+        bad = judged(_passages(texts, blocks)).where("contaminated").select("row_id")
+        kept = rows.join(bad, "row_id", "left_anti")
+    return kept.select(*[F.col(f"row.`{c}`").alias(c) for c in documents.columns])
