@@ -3,8 +3,7 @@
 Candidates are located by pattern in every whole text. Their values are hashed
 and counted over the whole corpus by distinct repository and owner: a value that
 many owners hold is a copied example, a value that one owner holds looks live.
-Long mixed tokens without a keyword are too weak as evidence on their own, so
-they are reported only when a single owner holds them.
+Long mixed tokens without a keyword are reported and judged in the same way.
 
 Built-in expressions only. Null texts count as empty; null repositories and
 owners count as one repository and owner named "". Repeated rows are reported
@@ -107,11 +106,7 @@ def find_secrets(
     spans = found.select("row_id", "repo", "owner", F.explode(F.concat("base", "opaque")).alias("span")).select(
         "row_id", "repo", "owner", F.sha2(F.col("span.value"), 256).alias("value_hash"), "span.start", "span.rank", "span.kind", "span.end"
     )
-    judged = (
-        spans.join(ownership(spans), "value_hash")
-        .where((F.col("kind") != OPAQUE[0]) | (F.col("n_owners") == 1))
-        .withColumn("example", F.col("n_owners") >= example_owners)
-    )
+    judged = spans.join(ownership(spans), "value_hash").withColumn("example", F.col("n_owners") >= example_owners)
     fields = ["start", "rank", "kind", "end", "value_hash", "n_repos", "n_owners", "example"]
     per_row = judged.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("secrets"))
     none = F.array().cast(per_row.schema["secrets"].dataType)
