@@ -40,8 +40,10 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     unique. A branch is ranked by its mean score, ties by its leaf. A message whose
     parent is null or missing starts a tree of its own; messages below a cycle have
     no root and are left out. Null scores count as 0. ``depth`` is 0 at the root.
+    Messages with a null tree form one tree.
     """
-    nodes = stored(messages.select("tree", "node", "parent", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score")), "tree-nodes")
+    # A struct is never null itself, so the joins match null trees too.
+    nodes = stored(messages.select(F.struct("tree").alias("tree"), "node", "parent", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score")), "tree-nodes")
     largest = nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 1
     present = nodes.select("tree", F.col("node").alias("parent"), F.col("node").alias("up"))
     jump = nodes.join(present, ["tree", "parent"], "left").select(
@@ -74,7 +76,7 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         members = stored(members.unionByName(higher), "tree-paths")
     depth = rooted.select("tree", "node", (F.col("length") - 1).alias("depth"))
     return members.join(depth, ["tree", "node"]).join(nodes.select("tree", "node", "role", "text"), ["tree", "node"]).select(
-        "tree", "leaf", "depth", "role", "text"
+        "tree.tree", "leaf", "depth", "role", "text"
     )
 
 
