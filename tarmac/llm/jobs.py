@@ -11,6 +11,7 @@ from tarmac.llm.quality import rated_documents
 from tarmac.llm.secrets import secret_scan
 from tarmac.llm.sharding import shard_documents
 from tarmac.llm.simhash import simhash_groups
+from tarmac.llm.suffix_tree import scored_documents
 from tarmac.llm.token_counts import count_tokens
 
 
@@ -56,3 +57,8 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text without passages that an earlier document has."""
     return deduplicated_lines(_table(spark, source_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language-model score of every document."""
+    return scored_documents(_table(spark, source_dir, "documents"))
