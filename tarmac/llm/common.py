@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Hashable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_HELD: dict[Hashable, Any] = {}
+
+
+def held(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, built once per Python worker and key.
+
+    A worker holds one such thing at a time: Spark reuses workers for later
+    stages, which would otherwise find their memory taken by tables of earlier ones.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
+def small_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Have Spark hand rows to Python in batches of about ``size``, which bounds the memory that long texts take there."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def text_rows(df: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
     """(doc_id, text, others...) of ``df``; every other column is left behind, so names can't clash."""
     return df.select(

@@ -1,10 +1,13 @@
 """Benchmark decontamination: find passages of test items in documents.
 
 Items and texts are reduced to the same words: ASCII lower case, split at ASCII
-characters that are neither letters nor digits. A table keyed by word numbers
-holds every window of 13 consecutive item words (a shorter item is one window), and
-each text's windows are looked up in it. Matches are mapped back to the characters of
-the original.
+characters that are neither letters nor digits. One Aho-Corasick automaton holds every
+window of 13 consecutive item words (a shorter item is one window) and reads each text
+once, whatever the windows' lengths. Matches are mapped back to the characters of the
+original.
+
+The automaton reads numbers, two for each word: its nodes look through their branches
+one by one, and with one number a word the first node would have as many as there are words.
 
 Null texts and texts without words match nothing; items without words are ignored,
 as are items without an id. Repeated item rows count as one item.
@@ -12,59 +15,78 @@ as are items without an id. Repeated item rows count as one item.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from array import array
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import chain, repeat
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import stored, text_rows
+from tarmac.llm.common import held, stored, text_rows
 
 WINDOW = 13
 # ASCII letters (as lower case) and digits stay, as do all bytes of other characters; the rest are gaps.
 FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-# A larger test set is searched in blocks of about this many words, one table at a time.
-# A table takes about 250 bytes a word (measured with a million distinct windows).
-BLOCK_WORDS = 1_000_000
+# A larger test set is searched in blocks of about this many words, one automaton at a
+# time. An automaton takes about 1,500 bytes a word (measured with random words).
+BLOCK_WORDS = 100_000
 HITS = "struct<n_words:bigint,hits:array<struct<first_word:bigint,end_word:bigint,start:bigint,end:bigint,item_id:string>>>"
 
-_TABLES: dict[str, tuple[dict[bytes, int], dict[int, dict[bytes, tuple[str, ...]]]]] = {}
-
 
 def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(FOLD).split()
 
 
-def window_table(items: list[tuple[str, str]], size: int = WINDOW) -> tuple[dict[bytes, int], dict[int, dict[bytes, tuple[str, ...]]]]:
-    """Numbers of the items' words, and by length in words the items that hold each window of packed numbers."""
-    numbers: dict[bytes, int] = {}
-    shared: dict[tuple[str, ...], tuple[str, ...]] = {}  # windows of the same items hold one object
-    table: dict[int, dict[bytes, tuple[str, ...]]] = {}
-    for item_id, text in items:
-        words = array("I", [numbers.setdefault(w, len(numbers) + 1) for w in words_of(text)])
-        n, packed, width = min(size, len(words)), words.tobytes(), words.itemsize
+@dataclass(frozen=True)
+class Windows:
+    """An automaton of all windows, and the pair of numbers that stands for each of their words."""
+
+    numbers: dict[bytes, tuple[int, int]]
+    automaton: object  # gives (words, items) where a window ends
+
+    def matches(self, words: list[bytes]) -> list[tuple[int, int, tuple[str, ...]]]:
+        """(end word, first word, items) of every window in ``words``."""
+        if not self.numbers:
+            return []
+        read = tuple(chain.from_iterable(map(self.numbers.get, words, repeat(UNKNOWN))))
+        return [(at // 2 + 1, at // 2 + 1 - n, items) for at, (n, items) in self.automaton.iter(read)]
+
+
+UNKNOWN = (0, 0)
+
+
+def windows_of(items: list[tuple[str, str]], size: int = WINDOW) -> Windows:
+    """The automaton of the items' windows."""
+    import ahocorasick
+
+    texts = [(item_id, words_of(text)) for item_id, text in items]
+    distinct = sorted({w for _, words in texts for w in words})
+    side = math.isqrt(len(distinct)) + 1
+    # The first number of a pair is above all second ones, so that no match starts in the middle of a word.
+    numbers = {w: (k // side + side + 1, k % side + 1) for k, w in enumerate(distinct)}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    shared: dict[tuple[int, tuple[str, ...]], tuple[int, tuple[str, ...]]] = {}  # windows of the same items hold one object
+    for item_id, words in texts:
+        n = min(size, len(words))
         for at in range(len(words) - n + 1) if n else ():
-            own, part = table.setdefault(n, {}), packed[at * width : (at + n) * width]
-            held = own.get(part, ())
-            if item_id not in held:
-                value = tuple(sorted((*held, item_id)))
-                own[part] = shared.setdefault(value, value)
-    return numbers, table
+            window = tuple(chain.from_iterable(numbers[w] for w in words[at : at + n]))
+            _, others = automaton.get(window, (n, ()))
+            if item_id not in others:
+                value = (n, tuple(sorted((*others, item_id))))
+                automaton.add_word(window, shared.setdefault(value, value))
+    automaton.make_automaton()
+    return Windows(numbers, automaton)
 
 
-def search(text: str, numbers: dict[bytes, int], table: dict[int, dict[bytes, tuple[str, ...]]]) -> tuple[int, list[tuple[int, int, int, int, str]]]:
+def search(text: str, windows: Windows) -> tuple[int, list[tuple[int, int, int, int, str]]]:
     """Words of ``text`` and its hits (first_word, end_word, start, end, item_id); touching hits of an item are one."""
     words = words_of(text)
-    known = array("I", [numbers.get(w, 0) for w in words])
-    packed, width = known.tobytes(), known.itemsize
-    matches = []
-    for n, own in table.items():
-        parts = (packed[at : at + n * width] for at in range(0, (len(words) - n + 1) * width, width))
-        matches += [(at + n, at, own[part]) for at, part in enumerate(parts) if part in own]
+    matches = windows.matches(words)
     runs: dict[str, list[list[int]]] = {}
     for end, first, items in sorted(matches):
         for item in items:
@@ -85,10 +107,8 @@ def hit_finder(items: list[tuple[str, str]]) -> Callable[[Column], Column]:
 
     @F.pandas_udf(HITS)
     def find(texts: pd.Series) -> pd.DataFrame:
-        if key not in _TABLES:
-            _TABLES.clear()
-            _TABLES[key] = window_table(items)
-        found = [search(t or "", *_TABLES[key]) for t in texts]
+        windows = held(key, lambda: windows_of(items))
+        found = [search(t or "", windows) for t in texts]
         fields = ("first_word", "end_word", "start", "end", "item_id")
         hits = [[dict(zip(fields, hit)) for hit in own] for _, own in found]
         return pd.DataFrame({"n_words": [n for n, _ in found], "hits": hits})

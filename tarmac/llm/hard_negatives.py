@@ -180,6 +180,12 @@ def _best(found: DataFrame, groups: list[str], most: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
 
+def _anchor_blocks(anchors: DataFrame, width: int) -> DataFrame:
+    """``anchors`` as full blocks in few partitions, written once because every partition of rows reads them."""
+    parts = anchors.count() // (4 * ANCHORS_A_BLOCK) + 1
+    return stored(_packed(anchors.repartition(parts), width, ANCHORS_A_BLOCK), "anchor-blocks")
+
+
 def positives_of(rows: DataFrame, anchors: DataFrame, most: int) -> DataFrame:
     """The ``most`` best other rows of each anchor's own label: (anchor_id, vec_id, score, rank)."""
 
@@ -251,7 +257,7 @@ def hard_negatives(
     none = F.array().cast("array<long>")
     blocks = stored(_packed(rows.withColumns({"target_ids": none, "targets": none}), width, ROWS_A_BLOCK), "vector-blocks")
     anchors = rows.where(is_anchor).withColumns({"target_ids": none, "targets": none})
-    best = positives_of(blocks, _packed(anchors, width, ANCHORS_A_BLOCK), positives)
+    best = positives_of(blocks, _anchor_blocks(anchors, width), positives)
     best = best.groupBy("anchor_id").agg(F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("best"))
 
     def filled(field: str) -> Column:
@@ -260,7 +266,7 @@ def hard_negatives(
 
     targets = best.select(F.col("anchor_id").alias("vec_id"), filled("vec_id").alias("target_ids"), filled("score").alias("targets"))
     targets = stored(rows.join(targets, "vec_id"), "anchors")
-    found = negatives_of(blocks, _packed(targets, width, ANCHORS_A_BLOCK), negatives, least_percent)
+    found = negatives_of(blocks, _anchor_blocks(targets, width), negatives, least_percent)
     return found.select(
         "anchor_id",
         "positive_id",

@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tarmac.llm.common import stored, text_rows
+from tarmac.llm.common import held, stored, text_rows
 
 BUCKETS = 1 << 20
 PREFIXES = (3, 4, 5, 6)
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
 RARE = 1e-5  # added to the share of documents with a feature, so that unseen ones have finite odds
 SYMBOLS = "#$%&*!|"
 STRIPPED = "\"'.,;:!?()[]{}#$%&*|"
@@ -119,9 +119,6 @@ def learn_weights(trained: DataFrame, n_bad: float, n_good: float, least_share:
     return {r["feature"]: r["weight"] for r in strong.select("feature", "weight").collect()}
 
 
-_WEIGHED: dict[int, dict[str, float]] = {}
-
-
 def scorer(weights: dict[int, float]) -> Callable[[Column], Column]:
     """A column function that sums the weights of a text's features, over its distinct words."""
     table = np.zeros(BUCKETS + len(RULES))
@@ -133,10 +130,9 @@ def scorer(weights: dict[int, float]) -> Callable[[Column], Column]:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        known = _WEIGHED.get(name)
-        if known is None or len(known) > WORDS_KEPT:
-            _WEIGHED.clear()
-            known = _WEIGHED[name] = {}
+        known: dict[str, float] = held(name, dict)
+        if len(known) > WORDS_KEPT:
+            known.clear()
         weight = dict(zip(features.tolist(), values.tolist()))
 
         def one(text: str) -> float:

@@ -199,23 +199,28 @@ def components(links: DataFrame, rounds: int = 40) -> DataFrame:
     raise RuntimeError(f"components did not settle in {rounds} rounds")
 
 
+def _grouped(rows: DataFrame, shingle_words: int, most_bits: int) -> DataFrame:
+    """Add ``fingerprint`` and ``root``, the smallest fingerprint of its component, in place of ``text``."""
+    prints = rows.withColumn("fingerprint", fingerprinter(shingle_words)("text")).drop("text")
+    prints = stored(prints, "simhash-prints")
+    nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    roots = components(close_links(stored(nodes, "simhash-nodes"), most_bits)).withColumnRenamed("node", "fingerprint")
+    return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, most_bits: int = 3
 ) -> DataFrame:
     """Fingerprint and component of every document: (doc_id, fingerprint, component_id).
 
     ``component_id`` is the smallest doc_id reachable over links of at most
-    ``most_bits`` differing bits. Texts without words, null ones among them, share
-    fingerprint 0 and are linked like any other. Repeated rows stay; an empty table
-    gives an empty result.
+    ``most_bits`` differing bits; it is null where no document reached has an id.
+    Texts without words, null ones among them, share fingerprint 0 and are linked like
+    any other. Repeated rows stay; an empty table gives an empty result.
     """
-    fingerprints = fingerprinter(shingle_words)
-    prints = text_rows(docs, id_col, text_col).select("doc_id", fingerprints("text").alias("fingerprint"))
-    prints = stored(prints, "simhash-prints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash-nodes")
-    roots = components(close_links(nodes, most_bits))
-    labels = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    found = stored(_grouped(text_rows(docs, id_col, text_col), shingle_words, most_bits), "simhash-groups")
+    labels = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return found.join(labels, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def simhash_groups(documents: DataFrame) -> DataFrame:
@@ -224,7 +229,15 @@ def simhash_groups(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def one_per_group(documents: DataFrame) -> DataFrame:
-    """``documents`` with one of each near-duplicate group, the one with the smallest doc_id; all columns stay."""
-    others = near_duplicates(documents).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+def one_per_group(documents: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group; all columns stay.
+
+    The row with the smallest doc_id stays, one without an id only if no other has one.
+    Rows are told apart by themselves: with one id on two texts, neither is lost.
+    """
+    rows = documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row"))
+    rows = stored(rows, "simhash-rows")  # so that the row numbers stay the same
+    texts = rows.select("row_id", F.col("row.doc_id").alias("doc_id"), F.coalesce("row.text", F.lit("")).alias("text"))
+    first = F.min_by("row_id", F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
+    kept = _grouped(texts, shingle_words, most_bits).groupBy("root").agg(first.alias("row_id")).select("row_id")
+    return rows.join(kept, "row_id", "left_semi").select(*[F.col(f"row.`{c}`").alias(c) for c in documents.columns])

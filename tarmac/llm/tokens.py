@@ -13,6 +13,8 @@ from pathlib import Path
 
 import numpy as np
 
+from tarmac.llm.common import held
+
 WORDS_KEPT = 500_000
 PUNCTUATION = string.punctuation.replace("'", "")
 
@@ -78,12 +80,6 @@ class PieceCounter:
         return [len(pieces) - self.extra for pieces in self.model.encode([self.BREAK + word for word in words], num_threads=1)]
 
 
-_READY: dict[tuple[type, int], object] = {}
-
-
 def ready(kind: type, content: bytes):
     """The worker's own encoder of ``kind``, built once."""
-    key = (kind, hash(content))
-    if key not in _READY:
-        _READY[key] = kind(content)
-    return _READY[key]
+    return held((kind, hash(content)), lambda: kind(content))
