@@ -141,31 +141,35 @@ def departures_merge(
     return merge_departures(spark, wh, read_source(spark, source_dir, "departures_raw"))
 
 
-def _stream_paths(wh: Warehouse, name: str) -> tuple[str, str]:
-    return f"{wh.root}/raw/{name}", f"{wh.root}/_progress/{name}"
+def _raw_table(spark: SparkSession, source_dir: str, warehouse: str | None, table: str) -> tuple[str, str]:
+    """Folder of a raw table that grows with the landed responses, and of its progress.
+
+    By default these tables lie apart from those that a full refresh replaces.
+    """
+    wh = open_warehouse(spark, source_dir, warehouse, "-landing")
+    wh.create_layers([table])
+    return wh.path(table), f"{wh.root}/_progress/{table}"
 
 
 def departures_incremental_ingest(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Newly landed departure responses flattened and appended, exactly once."""
+    """Newly landed departure responses flattened and appended to the raw table, exactly once."""
     from tarmac.sources.tables import source_path
     from tarmac.streaming.ingest import ingest_departures
 
-    wh = open_warehouse(spark, source_dir, warehouse)
-    sink, progress = _stream_paths(wh, "flights_raw_stream")
+    sink, progress = _raw_table(spark, source_dir, warehouse, "raw.flights_raw")
     return ingest_departures(spark, source_path(source_dir, "departure_payloads"), sink, progress)
 
 
 def weather_incremental_ingest(
     spark: SparkSession, source_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Newly landed weather responses expanded into hourly rows, exactly once."""
+    """Newly landed weather responses expanded into hourly rows in the raw table, exactly once; rows name no station yet."""
     from tarmac.sources.tables import source_path
     from tarmac.streaming.ingest import ingest_weather
 
-    wh = open_warehouse(spark, source_dir, warehouse)
-    sink, progress = _stream_paths(wh, "weather_raw_stream")
+    sink, progress = _raw_table(spark, source_dir, warehouse, "raw.weather_raw")
     return ingest_weather(spark, source_path(source_dir, "weather_payloads"), sink, progress)
 
 

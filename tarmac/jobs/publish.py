@@ -139,13 +139,16 @@ def departure_payload_quarantine(spark: SparkSession, source_dir: str, warehouse
     return _stored(spark, source_dir, faults, "raw.departure_payload_quarantine", warehouse).select("response_id", "element_index", "reason")
 
 
-def departures_json_ingest(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Append the flattened departure responses to the raw table; faults are counted by reason in the log."""
+def departures_json_ingest(spark: SparkSession, source_dir: str, warehouse: str | None = None, load: str | None = None) -> DataFrame:
+    """Append the flattened departure responses to the raw table; faults are counted by reason in the log.
+
+    Name the ``load`` to make it repeatable: a retry under the same name adds nothing.
+    """
     wh = open_warehouse(spark, source_dir, warehouse)
     wh.create_layers(["raw.flights_raw"])
     _log_counts("faulty departure records", ingest.departure_payload_quarantine(spark, source_dir).groupBy("reason").count())
     rows = ingest.departures_json_ingest(spark, source_dir)
-    wh.append(rows, "raw.flights_raw")
+    wh.append(rows, "raw.flights_raw", load)
     return rows
 
 

@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import numpy as np
 from pyspark import StorageLevel
@@ -28,7 +29,7 @@ from tarmac.functions.timefmt import MICROS_PER_MINUTE, local_clock, utc_instant
 from tarmac.operators import measures as M
 from tarmac.operators.metrics import flight_day
 from tarmac.operators.weather import STAGE_MEASURES
-from tarmac.session import LOCAL_TZ
+from tarmac.session import LOCAL_TZ, checkpoint_dir
 
 TERMS = ["intercept", *STAGE_MEASURES]
 
@@ -146,9 +147,15 @@ def fit_risk_model(features: DataFrame) -> PipelineModel:
     train = features.where(F.col("late").isNotNull() & ~F.col("held_out"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return risk_pipeline().fit(train)
+        fitted = risk_pipeline().fit(train)
     finally:
         train.unpersist()
+    # A fitted model holds its training summary, and with it a session that can't travel to
+    # the workers once it has observed a write. The stored model has no summary.
+    spark = features.sparkSession
+    path = f"{checkpoint_dir(spark) or spark.conf.get('spark.sql.warehouse.dir')}/risk-model-{uuid.uuid4().hex}"
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:

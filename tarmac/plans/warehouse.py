@@ -6,11 +6,16 @@ each stored under ``<root>/<layer>/<table>``. The gold table is partitioned
 by ``flight_day`` so a run replaces only the days it computed and readers
 prune by day.
 
+Each table has two folders, of which the one written last in full holds its
+rows. A replacement goes to the other folder, so readers see the old rows until
+all new ones are there, and keep them if the job fails on the way.
+
 Writes follow three modes:
 
 * ``replace``: overwrite the whole table; for landed data an empty result
   leaves the old table in place and the skip is reported;
-* ``append``: add rows;
+* ``append``: add rows; tables of landed data keep each load in a partition of its
+  own, so that repeating a load by its name replaces it instead of doubling it;
 * ``replace_days``: dynamic partition overwrite of the days present in the
   result, optionally clearing days of a range that got no rows.
 """
@@ -20,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -149,6 +155,12 @@ PARTITIONS: dict[str, str] = {
     "stage.flights_merged": "flight_date",
     "metrics.metrics_history": "run_at",
 }
+# Tables that grow load by load. Their partition column names the load and isn't part
+# of the rows that ``read`` returns.
+LOAD = "load_batch"
+BY_LOAD = ("raw.flights_raw", "raw.weather_raw", "raw.departure_payload_quarantine", "raw.weather_payload_quarantine")
+PARTITIONS |= dict.fromkeys(BY_LOAD, LOAD)
+FOLDERS = ("a", "b")
 GOLD_TABLE = "gold.flight_weather_airport_metrics"
 HISTORY_TABLE = "metrics.metrics_history"
 
@@ -188,9 +200,21 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.last_metrics: dict = {}
 
-    def path(self, table: str) -> str:
+    def _folders(self, table: str) -> list[str]:
+        """The table's two folders, the one with its rows first."""
         layer, name = table.split(".", 1)
-        return f"{self.root}/{layer}/{name}"
+
+        def finished(folder: str) -> int:
+            """When Spark last completed a write there; -1 if never, or if a write has begun to replace it."""
+            mark = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+            files = mark.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            return files.getFileStatus(mark).getModificationTime() if files.exists(mark) else -1
+
+        return sorted((f"{self.root}/{layer}/{name}/{f}" for f in FOLDERS), key=finished, reverse=True)
+
+    def path(self, table: str) -> str:
+        """The folder that holds the table's rows now."""
+        return self._folders(table)[0]
 
     def columns(self, table: str) -> list[str]:
         """Stored column order (partition column last)."""
@@ -199,6 +223,13 @@ class Warehouse:
     def schema(self, table: str) -> StructType:
         return StructType.fromDDL(TABLE_DDL[table].replace(" DEFAULT current_timestamp()", ""))
 
+    def _stored_ddl(self, table: str) -> str:
+        return TABLE_DDL[table] + (f", {LOAD} STRING" if table in BY_LOAD else "")
+
+    def _stored_schema(self, table: str) -> StructType:
+        schema = self.schema(table)
+        return schema.add(LOAD, "string") if table in BY_LOAD else schema
+
     # ----- creation ------------------------------------------------------
 
     def create_layers(self, tables: Iterable[str] | None = None) -> list[str]:
@@ -212,10 +243,13 @@ class Warehouse:
 
     def _registered_here(self, table: str) -> bool:
         """Whether the catalog's ``table`` is the one stored here."""
+        return self._catalog_folder(table) in map(_strip_scheme, self._folders(table))
+
+    def _catalog_folder(self, table: str) -> str | None:
         if not self.spark.catalog.tableExists(table):
-            return False
+            return None
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").first()
-        return described is not None and _strip_scheme(described["data_type"]) == _strip_scheme(self.path(table))
+        return _strip_scheme(described["data_type"]) if described else None
 
     def _register(self, table: str) -> None:
         """Name the stored table in the catalog.
@@ -232,7 +266,7 @@ class Warehouse:
         self._create(table)
         partition = f"PARTITIONED BY ({PARTITIONS[table]})" if table in PARTITIONS else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({TABLE_DDL[table]}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {table} ({self._stored_ddl(table)}) USING parquet "
             f"{partition} LOCATION '{self.path(table)}' TBLPROPERTIES ('{OWN_PROPERTY}' = 'true')"
         )
         self._sync(table)
@@ -240,6 +274,9 @@ class Warehouse:
     def _sync(self, table: str) -> None:
         """Let the catalog entry, if it is ours, see newly written files and partitions."""
         if self._registered_here(table):
+            path = self.path(table)
+            if self._catalog_folder(table) != _strip_scheme(path):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             if table in PARTITIONS:
                 self.spark.catalog.recoverPartitions(table)
             self.spark.catalog.refreshTable(table)
@@ -247,12 +284,12 @@ class Warehouse:
     def _create(self, table: str) -> None:
         """Write an empty table unless there is one."""
         parts = [PARTITIONS[table]] if table in PARTITIONS else []
-        self.spark.createDataFrame([], self.schema(table)).write.mode("ignore").partitionBy(*parts).parquet(self.path(table))
+        self.spark.createDataFrame([], self._stored_schema(table)).write.mode("ignore").partitionBy(*parts).parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """The stored rows; a table never written is empty."""
         self._create(table)
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+        return self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table)).select(*self.columns(table))
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(table)
@@ -266,16 +303,21 @@ class Warehouse:
         mode: str,
         dynamic: bool = False,
         extra_metrics: dict | None = None,
+        load: str = "all",
     ) -> WriteResult:
         """Write ``df`` once, counting its rows on the way."""
         typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table)])
+        if table in BY_LOAD:
+            typed = typed.withColumn(LOAD, F.lit(load))
+        old, other = self._folders(table)
+        whole = mode == "overwrite" and not dynamic
         observed = Observation(f"rows_{table.replace('.', '_')}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         metrics += [m.alias(n) for n, m in (extra_metrics or {}).items()]
         writer = typed.observe(observed, *metrics).write.mode(mode)
         if table in PARTITIONS:
             writer = writer.partitionBy(PARTITIONS[table]).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        writer.parquet(self.path(table))
+        writer.parquet(other if whole else old)
         self._sync(table)
         values = observed.get
         self.last_metrics = values
@@ -302,8 +344,16 @@ class Warehouse:
             return WriteResult(table, 0, False)
         return self._write(df, table, "overwrite", extra_metrics=extra_metrics)
 
-    def append(self, df: DataFrame, table: str) -> WriteResult:
-        """Append ``df`` to ``table``."""
+    def append(self, df: DataFrame, table: str, load: str | None = None) -> WriteResult:
+        """Append ``df`` to ``table``.
+
+        Tables of landed data remember ``load``, the name of what is being loaded:
+        a second append under the same name takes the place of the first.
+        """
+        if table in BY_LOAD:
+            return self._write(df, table, "overwrite", dynamic=True, load=load or uuid.uuid4().hex)
+        if load is not None:
+            raise ValueError(f"{table} doesn't keep loads apart")
         return self._write(df, table, "append")
 
     def replace_partitions(self, df: DataFrame, table: str, extra_metrics: dict | None = None) -> WriteResult:
