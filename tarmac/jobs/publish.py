@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.jobs import checks, ingest, reports, stage
 from tarmac.jobs.pipeline import open_warehouse
-from tarmac.operators import metrics
+from tarmac.operators import cube, metrics
 from tarmac.plans.stage import StagePlan
 from tarmac.plans.warehouse import GOLD_TABLE
 from tarmac.session import DEFAULT_AS_OF, configure
@@ -132,6 +133,27 @@ def extreme_weather_departures(spark: SparkSession, source_dir: str, as_of: AsOf
     return _stored(spark, source_dir, rows, "metrics.extreme_weather_flights", warehouse)
 
 
+def report_cube(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Additive figures from which ``report_from_cube`` makes dashboard reports."""
+    plan = StagePlan.from_sources(spark, source_dir, as_of)
+    return _stored(spark, source_dir, cube.report_cube(plan.flights, plan.local_tz), "metrics.report_cube", warehouse)
+
+
+def report_from_cube(
+    spark: SparkSession,
+    source_dir: str,
+    report: str = "delay_breakdown",
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
+    airlines: Sequence[str] = (),
+    airports: Sequence[str] = (),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """A dashboard report (a name in ``cube.REPORTS``) for a choice of days, airlines and origins, from the stored cube alone."""
+    stored = open_warehouse(spark, source_dir, warehouse).read("metrics.report_cube")
+    return cube.REPORTS[report](cube.chosen_cells(stored, first_day, last_day, airlines, airports))
+
+
 def departure_payload_quarantine(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Faulty responses and records; the table also keeps their raw text."""
     configure(spark)

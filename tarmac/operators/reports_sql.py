@@ -297,3 +297,21 @@ AIRLINE_PUNCTUALITY_RANKING_SQL = STAGE_CTES + f"""
 SELECT *, rank() OVER (ORDER BY on_time_percent DESC) AS rank
 FROM (SELECT airline_iata_code, {_PUNCTUALITY} FROM flights GROUP BY 1)
 """
+
+REPORT_CUBE_SQL = STAGE_CTES + f"""
+SELECT {_DAY} AS flight_day, departure_airport_icao, airline_iata_code,
+  CAST(isodow({_local('scheduled_departure_time')}) AS BIGINT) AS weekday,
+  CASE WHEN is_night_flight THEN 'night' WHEN is_morning_flight THEN 'morning' ELSE 'later' END AS part_of_day,
+  CASE WHEN NOT weather_matched THEN 'no_weather'
+       WHEN coalesce({_EXTREME}, false) THEN 'extreme' ELSE 'normal' END AS condition,
+  count(*) AS total_flights, count(actual_departure_time) AS completed_flights,
+  count(*) FILTER (WHERE actual_departure_time - scheduled_departure_time <= INTERVAL 15 MINUTE) AS on_time_flights,
+  CAST(coalesce(sum(epoch_us(actual_departure_time) - epoch_us(scheduled_departure_time)), 0) AS BIGINT) AS delay_sum_us,
+  count(temperature_celsius) AS temperature_count,
+  CAST(coalesce(sum(CAST(temperature_celsius AS DECIMAL(38, 9))), 0) AS DOUBLE) AS temperature_sum,
+  count(wind_speed_kph) AS wind_count,
+  CAST(coalesce(sum(CAST(wind_speed_kph AS DECIMAL(38, 9))), 0) AS DOUBLE) AS wind_sum,
+  count(precipitation_mm) AS precipitation_count,
+  CAST(coalesce(sum(CAST(precipitation_mm AS DECIMAL(38, 9))), 0) AS DOUBLE) AS precipitation_sum
+FROM flights GROUP BY ALL
+"""

@@ -148,6 +148,11 @@ TABLE_DDL: dict[str, str] = {
     ),
 }
 TABLE_DDL["stage.flights_with_weather"] = TABLE_DDL["metrics.extreme_weather_flights"]
+TABLE_DDL["metrics.report_cube"] = (
+    "flight_day DATE, departure_airport_icao STRING, airline_iata_code STRING, weekday BIGINT, part_of_day STRING, condition STRING, "
+    "total_flights BIGINT, completed_flights BIGINT, on_time_flights BIGINT, delay_sum_us BIGINT, temperature_count BIGINT, "
+    "temperature_sum DOUBLE, wind_count BIGINT, wind_sum DOUBLE, precipitation_count BIGINT, precipitation_sum DOUBLE"
+)
 TABLE_DDL["metrics.step_runs"] = "table_name STRING, rebuilt BOOLEAN, row_count BIGINT"
 # Partition columns (always stored last in the table schema).
 PARTITIONS: dict[str, str] = {

@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from tarmac.jobs import checks, ingest, reports, stage
+from tarmac.jobs import checks, ingest, publish, reports, stage
 from tarmac.operators import quality_sql, reports_sql, stage_sql
 from tarmac.sources import ingest_sql
 
@@ -52,6 +52,7 @@ PAIRS = {
     "flights_per_airport_day": (reports.flights_per_airport_day, reports_sql.FLIGHTS_PER_AIRPORT_DAY_SQL),
     "top_delayed_routes": (reports.top_delayed_routes, reports_sql.TOP_DELAYED_ROUTES_SQL),
     "route_delay_stats": (reports.route_delay_stats, reports_sql.ROUTE_DELAY_STATS_SQL),
+    "report_cube": (publish.report_cube, reports_sql.REPORT_CUBE_SQL),
     "delay_histogram": (reports.delay_histogram, reports_sql.DELAY_HISTOGRAM_SQL),
     "hourly_departure_load": (reports.hourly_departure_load, reports_sql.HOURLY_DEPARTURE_LOAD_SQL),
     "departures_per_airport_cap": (reports.departures_per_airport_cap, reports_sql.DEPARTURES_PER_AIRPORT_CAP_SQL),
@@ -97,6 +98,7 @@ ODD_CHECKED = [
     "airports_csv_parse",
     "departures_with_weather",
     "delay_breakdown",
+    "report_cube",
     "route_delay_stats",
     "weather_latest_per_hour",
     "check_key_constraints",
