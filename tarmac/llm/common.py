@@ -57,14 +57,31 @@ def text_rows(df: DataFrame, id_col: str, text_col: str, *others: str) -> DataFr
     )
 
 
-def numbered(rows: DataFrame, groups: list[str], order: list[str], name: str, buckets: int = 64) -> DataFrame:
+def joined_by_frequency(rows: DataFrame, values: DataFrame, key: str, count_col: str, most: int = 50_000) -> DataFrame:
+    """Inner join of ``rows`` with ``values``, which has one row per ``key`` and how many of ``rows`` it meets.
+
+    A key with more than one in ``most`` of all those rows is joined by broadcast,
+    where its rows stay spread over the tasks that read them. There are fewer than
+    ``most`` such keys. The others are shuffled. Both tables should be stored, as
+    they are read twice.
+    """
+    total = values.agg(F.coalesce(F.sum(count_col), F.lit(0))).first()[0]
+    frequent = F.broadcast(values.where(F.col(count_col) * most > total))
+    rare = values.where(F.col(count_col) * most <= total)
+    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return rows.join(frequent, key).unionByName(others.join(rare, key))
+
+
+def numbered(rows: DataFrame, groups: list[str], order: list[str], name: str, bucket_rows: int = 1_000_000) -> DataFrame:
     """Add ``name``: a gapless number from 0 within each combination of ``groups``.
 
-    Each group is numbered in ``buckets`` hash buckets of ``order`` whose counts
-    are then added up, so a group of any size is spread over many tasks. The
+    Each group is numbered in hash buckets of ``order`` whose counts are then added
+    up, so a group of any size is spread over many tasks. There are 64 buckets, or
+    more where ``rows`` would otherwise put over ``bucket_rows`` into one. The
     columns in ``groups`` must not be null; ``rows`` should be a stored table, as
-    it is read twice.
+    it is read more than once.
     """
+    buckets = max(64, rows.count() // bucket_rows)
     salted = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
     keys = [*groups, "_bucket"]
     before = Window.partitionBy(*(groups or [F.lit(0)])).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,10 +12,10 @@ once each and count once towards the frequencies of their repository.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import stored, text_rows
+from tarmac.llm.common import joined_by_frequency, stored, text_rows
 
 # Kind, pattern, group that holds the secret value, and its least length.
 PATTERNS = {
@@ -29,62 +29,72 @@ PATTERNS = {
 }
 # Tokens without a keyword: long, with upper and lower case letters and digits.
 OPAQUE = ("opaque", r"[A-Za-z0-9+/_-]{32,}", 0, 32)
-SPAN = "array<struct<start:bigint,rank:int,kind:string,end:bigint,value:string>>"
+RULES = {**PATTERNS, OPAQUE[0]: OPAQUE[1:]}
 
 
-def located(text: Column, kind: str, pattern: str, group: int, least: int, rank: int) -> Column:
-    """Spans of ``pattern`` in ``text`` in code points, left to right without overlap.
+def matches(text: Column, pattern: str, group: int, least: int, rank: int) -> Column:
+    """All matches of ``pattern`` in ``text``, left to right without overlap.
 
-    The text between matches and the matches themselves alternate, so each
-    start is the summed length of what stands before it.
+    Each has its number ``at``, the code points between it and the match before
+    (``gap``), its own (``size``), and the hash of its value, null if that is too short.
     """
     parts = F.arrays_zip(
-        F.split(text, pattern, -1).alias("between"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+        F.split(text, pattern, -1).alias("between"),
     )
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value")
+    def match(part: Column, at: Column) -> Column:
+        value, fits = part["value"], F.length(part["value"]) >= least
+        if rank == len(PATTERNS):
+            fits = fits & value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9]")
+        return F.struct(
+            F.lit(rank).alias("rank"),
+            at.alias("at"),
+            F.length(part["between"]).alias("gap"),
+            F.coalesce(F.length(part["whole"]), F.lit(0)).alias("size"),
+            F.when(fits, F.sha2(value, 256)).alias("value_hash"),
         )
-        fits = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
-        spans = F.when(fits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.cast("long").alias("at"), spans.cast(SPAN).alias("spans"))
 
-    empty = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["spans"]).otherwise(empty)
+    none = F.array().cast("array<struct<rank:int,at:int,gap:int,size:int,value_hash:string>>")
+    return F.when(text.rlike(pattern), F.transform(parts, match)).otherwise(none)
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str, repo_col: str, owner_col: str) -> DataFrame:
-    """One row per document: (row_id, doc_id, repo, owner, base, opaque) with its candidate spans."""
-    rows = docs.select(
+    """One row per document: (row_id, doc_id, repo, owner, matches)."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.select(
+        F.monotonically_increasing_id().alias("row_id"),
         F.col(id_col).alias("doc_id"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         F.coalesce(F.col(repo_col).cast("string"), F.lit("")).alias("repo"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+        F.concat(*[matches(text, *rule, rank) for rank, rule in enumerate(RULES.values())]).alias("matches"),
     )
-    text = F.col("text")
-    base = [located(text, kind, *rule, rank) for rank, (kind, rule) in enumerate(PATTERNS.items())]
-    mixed = F.filter(
-        located(text, *OPAQUE, len(PATTERNS)),
-        lambda s: s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]") & s["value"].rlike("[0-9]"),
-    )
-    found = rows.select("doc_id", "repo", "owner", F.array_sort(F.concat(*base)).alias("base"), mixed.alias("opaque"))
-    apart = F.filter(
-        "opaque", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"]))
-    )
-    return found.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "repo", "owner", "base", apart.alias("opaque"))
+
+
+def located(found: DataFrame) -> DataFrame:
+    """One row per candidate span: (row_id, repo, owner, value_hash, start, rank, end).
+
+    A match ends where the gaps and matches up to it add up to. Tokens without a
+    keyword that overlap another span are left out.
+    """
+    each = found.select("row_id", "repo", "owner", F.explode("matches").alias("m")).select("row_id", "repo", "owner", "m.*")
+    upto = Window.partitionBy("row_id", "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("gap") + F.col("size")).over(upto)
+    spans = each.withColumn("end", end).withColumn("start", F.col("end") - F.col("size")).where("value_hash is not null")
+    keyword = F.col("rank") < len(PATTERNS)
+    earlier = Window.partitionBy("row_id").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy("row_id").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = spans.withColumns({"reach": F.max(F.when(keyword, F.col("end"))).over(earlier), "next": F.min(F.when(keyword, F.col("start"))).over(later)})
+    overlaps = F.coalesce(F.col("reach") > F.col("start"), F.lit(False)) | F.coalesce(F.col("next") < F.col("end"), F.lit(False))
+    return spans.where(keyword | ~overlaps).select("row_id", "repo", "owner", "value_hash", "start", "rank", "end")
 
 
 def ownership(spans: DataFrame) -> DataFrame:
-    """(value_hash, n_repos, n_owners) over all spans; each level is pre-aggregated before it is shuffled."""
+    """(value_hash, n_repos, n_owners, n_spans) over all spans; each level is pre-aggregated before it is shuffled."""
     repos = spans.groupBy("value_hash", "owner", "repo").agg(F.count(F.lit(1)).alias("n"))
-    owners = repos.groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("repos"))
-    return owners.groupBy("value_hash").agg(F.sum("repos").alias("n_repos"), F.count(F.lit(1)).alias("n_owners"))
+    owners = repos.groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("repos"), F.sum("n").alias("n"))
+    return owners.groupBy("value_hash").agg(F.sum("repos").alias("n_repos"), F.count(F.lit(1)).alias("n_owners"), F.sum("n").alias("n_spans"))
 
 
 def find_secrets(
@@ -103,10 +113,10 @@ def find_secrets(
     ``example_owners`` distinct owners on. An empty table gives an empty result.
     """
     found = stored(candidates(docs, id_col, text_col, repo_col, owner_col), "secret-candidates")
-    spans = found.select("row_id", "repo", "owner", F.explode(F.concat("base", "opaque")).alias("span")).select(
-        "row_id", "repo", "owner", F.sha2(F.col("span.value"), 256).alias("value_hash"), "span.start", "span.rank", "span.kind", "span.end"
-    )
-    judged = spans.join(ownership(spans), "value_hash").withColumn("example", F.col("n_owners") >= example_owners)
+    spans = stored(located(found), "secret-spans")
+    judged = joined_by_frequency(spans, stored(ownership(spans), "secret-owners"), "value_hash", "n_spans")
+    kind = F.element_at(F.array(*map(F.lit, RULES)), F.col("rank") + 1)
+    judged = judged.withColumns({"kind": kind, "example": F.col("n_owners") >= example_owners})
     fields = ["start", "rank", "kind", "end", "value_hash", "n_repos", "n_owners", "example"]
     per_row = judged.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("secrets"))
     none = F.array().cast(per_row.schema["secrets"].dataType)
