@@ -20,6 +20,7 @@ from tarmac.functions.timefmt import utc_instant
 from tarmac.plans import landing, refresh, steps
 from tarmac.plans.merge import merge_departures
 from tarmac.plans.stage import StagePlan
+from tarmac.plans.versions import extend_versions
 from tarmac.plans.warehouse import HISTORY_TABLE, TABLE_DDL, Warehouse, default_root
 from tarmac.session import DEFAULT_AS_OF, configure, parse_as_of
 from tarmac.sources.tables import read_source
@@ -141,6 +142,14 @@ def departures_merge(
     return merge_departures(spark, wh, read_source(spark, source_dir, "departures_raw"))
 
 
+def departure_versions(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, load: str = "all"
+) -> DataFrame:
+    """Every change of each departure once, with its period of validity, from this load and those before it."""
+    wh = open_warehouse(spark, source_dir, warehouse)
+    return extend_versions(wh, read_source(spark, source_dir, "departures_raw"), load)
+
+
 def _raw_table(spark: SparkSession, source_dir: str, warehouse: str | None, table: str) -> tuple[str, str]:
     """Folder of a raw table that grows with the landed responses, and of its progress.
 

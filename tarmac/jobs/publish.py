@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.jobs import checks, ingest, reports, stage
 from tarmac.jobs.pipeline import open_warehouse
-from tarmac.operators import cube, metrics
+from tarmac.operators import airlines, cube, metrics
 from tarmac.plans.stage import StagePlan
 from tarmac.plans.warehouse import GOLD_TABLE
 from tarmac.session import DEFAULT_AS_OF, configure
@@ -133,6 +133,16 @@ def extreme_weather_departures(spark: SparkSession, source_dir: str, as_of: AsOf
     return _stored(spark, source_dir, rows, "metrics.extreme_weather_flights", warehouse)
 
 
+def airline_directory(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """One entry per airline; the raw departures are stored with the entry that each was assigned."""
+    configure(spark)
+    raw = read_source(spark, source_dir, "departures_raw")
+    codes = airlines.airline_codes(raw)
+    directory = _stored(spark, source_dir, airlines.airline_directory(codes), "stage.airline_directory", warehouse)
+    _stored(spark, source_dir, airlines.with_directory(raw, codes, directory), "stage.flights_with_airline", warehouse)
+    return directory
+
+
 def report_cube(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Additive figures from which ``report_from_cube`` makes dashboard reports."""
     plan = StagePlan.from_sources(spark, source_dir, as_of)

@@ -41,7 +41,7 @@ JOBS = {
     **{n: getattr(pipeline, n) for n in (
         "layer_tables_create", "raw_layer_load", "full_refresh", "metrics_backfill",
         "metrics_history", "selective_rerun", "landing_to_gold_incremental",
-        "departures_merge", "departures_incremental_ingest", "weather_incremental_ingest",
+        "departures_merge", "departure_versions", "departures_incremental_ingest", "weather_incremental_ingest",
     )},
     # These also store their result as a warehouse table or log counts, and so replace the jobs above.
     **{n: getattr(publish, n) for n in (
@@ -52,5 +52,6 @@ JOBS = {
         "flights_per_airport_day", "top_delayed_routes", "weather_impact_scores",
         "extreme_weather_departures", "departure_payload_quarantine",
         "departures_json_ingest", "weather_json_ingest", "table_profiles",
+        "airline_directory",
     )},
 }

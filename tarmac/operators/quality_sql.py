@@ -40,6 +40,30 @@ FROM (
 GROUP BY 1 HAVING count(*) >= 2
 """
 
+AIRLINE_DIRECTORY_SQL = f"""
+WITH named AS (
+  SELECT nullif(upper({_trim('airline_iata')}), '') AS iata, nullif(upper({_trim('airline_icao')}), '') AS icao,
+    nullif({_trim('airline')}, '') AS name
+  FROM departures_raw),
+by_icao AS (
+  SELECT icao, iata AS code FROM named WHERE icao IS NOT NULL AND iata IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY icao ORDER BY count(*) DESC, iata) = 1),
+by_name AS (
+  SELECT name, iata AS code FROM named WHERE name IS NOT NULL AND iata IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, iata) = 1),
+icaos AS (
+  SELECT iata, icao FROM named WHERE icao IS NOT NULL AND iata IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY iata ORDER BY count(*) DESC, icao) = 1),
+names AS (
+  SELECT iata, name FROM named WHERE name IS NOT NULL AND iata IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY iata ORDER BY count(*) DESC, name) = 1),
+assigned AS (
+  SELECT coalesce(n.iata, by_icao.code, by_name.code) AS code, count(*) AS departures, count(*) - count(n.iata) AS recovered
+  FROM named n LEFT JOIN by_icao ON n.icao = by_icao.icao LEFT JOIN by_name ON n.name = by_name.name GROUP BY 1)
+SELECT code AS airline_iata, icao AS airline_icao, name AS airline_name, departures, recovered
+FROM assigned LEFT JOIN icaos ON code = icaos.iata LEFT JOIN names ON code = names.iata
+"""
+
 LATE_DEPARTURE_DAYS_SQL = f"""
 SELECT flight_day, late_rows, total_rows, latest_landed FROM (
   SELECT CAST(s AS DATE) AS flight_day,

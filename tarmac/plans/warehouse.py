@@ -153,17 +153,37 @@ TABLE_DDL["metrics.report_cube"] = (
     "total_flights BIGINT, completed_flights BIGINT, on_time_flights BIGINT, delay_sum_us BIGINT, temperature_count BIGINT, "
     "temperature_sum DOUBLE, wind_count BIGINT, wind_sum DOUBLE, precipitation_count BIGINT, precipitation_sum DOUBLE"
 )
+_CONTENT = (
+    "icao24 STRING, est_departure_icao STRING, est_arrival_icao STRING, scheduled_time STRING, estimated_time STRING, "
+    "actual_time STRING, airline STRING, airline_icao STRING, airline_iata STRING, source_timestamp STRING"
+)
+TABLE_DDL["stage.departure_landings"] = f"flight_number STRING, flight_date STRING, created_at TIMESTAMP, landings BIGINT, {_CONTENT}"
+TABLE_DDL["stage.departure_versions"] = (
+    "flight_number STRING, version BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP, changed_columns ARRAY<STRING>, "
+    f"landings BIGINT, {_CONTENT}, flight_date STRING"
+)
+TABLE_DDL["stage.flights_with_airline"] = f"flight_number STRING, flight_date STRING, {_CONTENT}, created_at TIMESTAMP"
+TABLE_DDL["stage.airline_directory"] = (
+    "airline_iata STRING, airline_icao STRING, airline_name STRING, departures BIGINT, recovered BIGINT"
+)
 TABLE_DDL["metrics.step_runs"] = "table_name STRING, rebuilt BOOLEAN, row_count BIGINT"
 # Partition columns (always stored last in the table schema).
 PARTITIONS: dict[str, str] = {
     "gold.flight_weather_airport_metrics": "flight_day",
     "stage.flights_merged": "flight_date",
     "metrics.metrics_history": "run_at",
+    "stage.departure_versions": "flight_date",
 }
 # Tables that grow load by load. Their partition column names the load and isn't part
 # of the rows that ``read`` returns.
 LOAD = "load_batch"
-BY_LOAD = ("raw.flights_raw", "raw.weather_raw", "raw.departure_payload_quarantine", "raw.weather_payload_quarantine")
+BY_LOAD = (
+    "raw.flights_raw",
+    "raw.weather_raw",
+    "raw.departure_payload_quarantine",
+    "raw.weather_payload_quarantine",
+    "stage.departure_landings",
+)
 PARTITIONS |= dict.fromkeys(BY_LOAD, LOAD)
 FOLDERS = ("a", "b")
 GOLD_TABLE = "gold.flight_weather_airport_metrics"

@@ -63,6 +63,7 @@ PAIRS = {
     "check_excessive_delays": (checks.check_excessive_delays, reports_sql.CHECK_EXCESSIVE_DELAYS_SQL),
     "check_freshness": (checks.check_freshness, reports_sql.CHECK_FRESHNESS_SQL),
     "check_key_constraints": (checks.check_key_constraints, quality_sql.CHECK_KEY_CONSTRAINTS_SQL),
+    "airline_directory": (publish.airline_directory, quality_sql.AIRLINE_DIRECTORY_SQL),
     "airline_name_conflicts": (checks.airline_name_conflicts, quality_sql.AIRLINE_NAME_CONFLICTS_SQL),
     "late_departure_days": (checks.late_departure_days, quality_sql.LATE_DEPARTURE_DAYS_SQL),
     "weather_latest_per_hour": (checks.weather_latest_per_hour, quality_sql.WEATHER_LATEST_PER_HOUR_SQL),
@@ -99,6 +100,7 @@ ODD_CHECKED = [
     "departures_with_weather",
     "delay_breakdown",
     "report_cube",
+    "airline_directory",
     "route_delay_stats",
     "weather_latest_per_hour",
     "check_key_constraints",
