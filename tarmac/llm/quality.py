@@ -51,28 +51,27 @@ def rule_votes(words: list[str], text: str) -> tuple[bool, ...]:
     )
 
 
-def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 100, trust: float = 0.98) -> tuple[dict[tuple[int, ...], float], np.ndarray]:
-    """Probability of "bad" for each vote pattern, and each rule's rate of voting (class, rule).
+def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 200, trust: float = 0.98) -> tuple[dict[tuple[int, ...], float], np.ndarray]:
+    """Probability of "bad" for each vote pattern, and each rule's accuracy: how often it is right when it votes.
 
     A pattern is the rules' votes (0: no opinion, 2: bad) and the given label (0:
     none, 1: good, 2: bad). Given labels are right with probability ``trust`` and
-    anchor the classes; what the rules are worth follows from the counts.
+    anchor the classes; the rest follows from the counts by expectation-maximisation.
+    Having no opinion says nothing about a document, since each rule looks for one
+    kind of bad text only. Rules start out as reliable as labels, with the weight of one vote.
     """
     votes = np.array(list(patterns), dtype=np.int64).reshape(len(patterns), -1)
     counts = np.array(list(patterns.values()), dtype=float)
     cast, given = votes[:, :GIVEN] == 2, votes[:, GIVEN]
-    anchor = np.where(given == 2, trust, 1 - trust)
-    bad = np.where(given > 0, anchor, np.where(cast.any(axis=1), 0.9, 0.05))
-    rates = np.zeros((2, GIVEN))
+    accuracy = np.full(GIVEN, trust)
     for _ in range(rounds):
-        weights = np.stack([(1 - bad) * counts, bad * counts])
-        rates = (weights @ cast + 0.01) / (weights.sum(axis=1, keepdims=True) + 1)
-        logs = np.log(rates) @ cast.T + np.log(1 - rates) @ ~cast.T + np.log(weights.sum(axis=1, keepdims=True) + 1e-9)
-        new = np.where(given > 0, anchor, 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500))))
-        if np.abs(new - bad).max() < 1e-6:
+        odds = cast @ np.log(accuracy / (1 - accuracy))
+        bad = np.select([given == 2, given == 1], [trust, 1 - trust], 1 / (1 + np.exp(-odds)))
+        new = ((bad * counts) @ cast + trust) / (counts @ cast + 1)
+        if np.abs(new - accuracy).max() < 1e-9:
             break
-        bad = new
-    return dict(zip(patterns, bad.tolist())), rates
+        accuracy = new
+    return dict(zip(patterns, bad.tolist())), accuracy
 
 
 def word_features(word: str) -> set[int]:
@@ -107,20 +106,20 @@ def learn_weights(trained: DataFrame, n_bad: float, n_good: float, least_share:
     ``n_bad`` and ``n_good`` count the documents that no rule explains, in which
     words are evidence. A feature counts if it is e^3 times as common in the bad ones,
     at least ``least_share`` of them have it, and chance would hardly do that: the
-    log-likelihood ratio against an even spread is 15 or more. There are at most as
+    log-likelihood ratio against an even spread is 8 or more. There are at most as
     many features as buckets.
     """
     sums = trained.mapInArrow(feature_sums, "feature long, bad double, good double").groupBy("feature")
     sums = sums.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     odds = F.log(F.col("bad") / max(n_bad, 1.0) + RARE) - F.log(F.col("good") / max(n_good, 1.0) + RARE)
     even = (n_bad + 1) / (n_bad + n_good + 2)
-    enough = (F.col("bad") >= least_share * n_bad) & (F.col("bad") * -math.log(even) >= 15)
+    enough = (F.col("bad") >= least_share * n_bad) & (F.col("bad") * -math.log(even) >= 8)
     strong = sums.withColumn("weight", odds).where((F.col("weight") > 3) & enough)
     return {r["feature"]: r["weight"] for r in strong.select("feature", "weight").collect()}
 
 
-def scorer(weights: dict[int, float]) -> Callable[[Column], Column]:
-    """A column function that sums the weights of a text's features, over its distinct words."""
+def scorer(weights: dict[int, float], start: float = 0.0) -> Callable[[Column], Column]:
+    """A column function that adds the weights of a text's features, over its distinct words, to ``start``."""
     table = np.zeros(BUCKETS + len(RULES))
     for feature, weight in weights.items():
         table[feature] = weight
@@ -139,8 +138,8 @@ def scorer(weights: dict[int, float]) -> Callable[[Column], Column]:
             words = text.split()
             distinct = set(words)
             for word in distinct.difference(known):
-                known[word] = max((weight.get(f, 0.0) for f in word_features(word)), default=0.0)
-            return sum(map(known.__getitem__, distinct)) + sum(weight.get(f, 0.0) for f in vote_features(rule_votes(words, text)))
+                known[word] = sum(weight.get(f, 0.0) for f in word_features(word))
+            return start + sum(map(known.__getitem__, distinct)) + sum(weight.get(f, 0.0) for f in vote_features(rule_votes(words, text)))
 
         return pd.Series([one(text or "") for text in texts], dtype="float64")
 
@@ -178,8 +177,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_documents: int = 40_000) ->
     if not patterns:
         return scorer({})
     posteriors, _ = estimate(patterns)
-    # The likelier class is the label; left as shares, the doubts would blur rare features.
-    judged = {v: float(p > 0.5) for v, p in posteriors.items() if any(v)}
+    judged = {v: p for v, p in posteriors.items() if any(v)}
     if not judged:
         return scorer({})
     share = min(1.0, training_documents / sum(patterns[v] for v in judged))
@@ -192,17 +190,22 @@ def fit(docs: DataFrame, labels: DataFrame, training_documents: int = 40_000) ->
     plain = sample.where(~F.exists(F.slice("votes", 1, GIVEN), lambda v: v == 2))
     n_bad, n = plain.agg(F.coalesce(F.sum("posterior"), F.lit(0.0)), F.count(F.lit(1))).first()
     rows = docs.join(F.broadcast(sample.select("doc_id", "posterior")), "doc_id").select("text", "posterior")
-    return scorer(learn_weights(rows, n_bad, n - n_bad))
+    # Start from how rare bad documents are; where most labels are bad ones, that says nothing about the rest.
+    start = min(0.0, math.log(max(n_bad, 1.0) / max(n - n_bad, 1.0)))
+    return scorer(learn_weights(rows, n_bad, n - n_bad), start)
 
 
-def rated_documents(documents: DataFrame, labels: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """(doc_id, score, rejected) of every document; one is rejected from ``threshold`` on."""
+def rated_documents(documents: DataFrame, labels: DataFrame, threshold: float = 3.85) -> DataFrame:
+    """(doc_id, score, rejected) of every document; one is rejected from ``threshold`` on.
+
+    The score is about the log-odds of a bad document: 3.85 is nearly as sure as a label that says so.
+    """
     docs = text_rows(documents, "doc_id", "text")
     score = fit(docs, labels)
     return docs.select("doc_id", score("text").alias("score")).withColumn("rejected", F.col("score") >= threshold)
 
 
-def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 10.0) -> DataFrame:
+def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 3.85) -> DataFrame:
     """``documents`` without the rejected ones; all columns stay."""
     score = fit(text_rows(documents, "doc_id", "text"), labels)
     return documents.where(score(F.col("text")) < threshold)
