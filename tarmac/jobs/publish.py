@@ -21,7 +21,7 @@ from tarmac.operators import airlines, cube, metrics
 from tarmac.plans.stage import StagePlan
 from tarmac.plans.warehouse import GOLD_TABLE
 from tarmac.session import DEFAULT_AS_OF, configure
-from tarmac.sources.departures_json import departure_payload_faults
+from tarmac.sources import departures_json
 from tarmac.sources.tables import read_source
 
 AsOf = str | dt.datetime | None
@@ -167,21 +167,23 @@ def report_from_cube(
 def departure_payload_quarantine(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Faulty responses and records; the table also keeps their raw text."""
     configure(spark)
-    faults = departure_payload_faults(read_source(spark, source_dir, "departure_payloads"), with_text=True)
+    faults = departures_json.departure_payload_faults(read_source(spark, source_dir, "departure_payloads"), with_text=True)
     return _stored(spark, source_dir, faults, "raw.departure_payload_quarantine", warehouse).select("response_id", "element_index", "reason")
 
 
 def departures_json_ingest(spark: SparkSession, source_dir: str, warehouse: str | None = None, load: str | None = None) -> DataFrame:
-    """Append the flattened departure responses to the raw table; faults are counted by reason in the log.
+    """Append the flattened departure responses to the raw table; faults are counted by reason in the log, while writing.
 
     Name the ``load`` to make it repeatable: a retry under the same name adds nothing.
     """
     wh = open_warehouse(spark, source_dir, warehouse)
     wh.create_layers(["raw.flights_raw"])
-    _log_counts("faulty departure records", ingest.departure_payload_quarantine(spark, source_dir).groupBy("reason").count())
-    rows = ingest.departures_json_ingest(spark, source_dir)
-    wh.append(rows, "raw.flights_raw", load)
-    return rows
+    records = departures_json.parsed_records(read_source(spark, source_dir, "departure_payloads"))
+    counted, faults = departures_json.observed_faults(records)
+    wh.append(departures_json.raw_departures(counted), "raw.flights_raw", load)
+    for reason, rows in faults.get.items():
+        log.info("faulty departure records: %s %s", reason, rows)
+    return departures_json.raw_departures(records)
 
 
 def weather_json_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

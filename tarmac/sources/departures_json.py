@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,16 +74,35 @@ RAW_DEPARTURE_COLUMNS = [
 ]
 
 
-def _records(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per array element, with its zero-based position.
+FAULTS = ("not_array", "empty", "missing_flight", "missing_departure", "missing_scheduled_time")
 
-    The body is split into the texts of its elements first, so an element that
-    is no object costs only itself.
+
+def parsed_records(payloads: DataFrame) -> DataFrame:
+    """Every record of the bodies, parsed once: (response_id, fetched_at, element_index, raw_text, rec, reason).
+
+    ``reason`` is the first of ``FAULTS`` that applies, or null. A body without
+    records gives one row, with its whole text and no ``element_index``. The body is
+    split into the texts of its elements first, so an element that is no object
+    costs only itself, and its text is kept exactly as it landed.
     """
-    texts = payloads.where(F.json_array_length("body") > 0).select(
-        *keep, F.posexplode(F.from_json("body", T.ArrayType(_S))).alias("element_index", "text")
+    n = F.json_array_length("body")
+    whole = F.when(n.isNull(), "not_array").when(n == 0, "empty")
+    texts = F.when(n > 0, F.from_json("body", T.ArrayType(_S))).otherwise(F.array("body"))
+    elements = payloads.select("response_id", "fetched_at", whole.alias("whole"), F.posexplode(texts).alias("position", "raw_text"))
+    records = elements.withColumn("rec", F.when(F.col("whole").isNull(), F.from_json("raw_text", DEPARTURE_RECORD)))
+    missing = (
+        F.when(F.col("rec.flight").isNull(), "missing_flight")
+        .when(F.col("rec.departure").isNull(), "missing_departure")
+        .when(F.col("rec.departure.scheduledTime").isNull(), "missing_scheduled_time")
+    )
+    return records.select(
+        "response_id",
+        "fetched_at",
+        F.when(F.col("whole").isNull(), F.col("position")).cast("bigint").alias("element_index"),
+        "raw_text",
+        "rec",
+        F.coalesce("whole", missing).alias("reason"),
     )
-    return texts.select(*keep, "element_index", F.from_json("text", DEPARTURE_RECORD).alias("rec"))
 
 
 def _flatten(rec: Column) -> list[Column]:
@@ -103,6 +122,16 @@ def _flatten(rec: Column) -> list[Column]:
     ]
 
 
+def raw_departures(records: DataFrame, with_response_id: bool = False) -> DataFrame:
+    """The 13 raw columns of those ``parsed_records`` that have a flight and a departure."""
+    return records.where(F.col("rec.flight").isNotNull() & F.col("rec.departure").isNotNull()).select(
+        *(["response_id"] if with_response_id else []),
+        *_flatten(F.col("rec")),
+        F.col("fetched_at").alias("created_at"),
+        F.col("rec.departure.scheduledTime").alias("source_timestamp"),
+    )
+
+
 def departures_from_payloads(payloads: DataFrame, with_response_id: bool = False) -> DataFrame:
     """Flatten response bodies into raw departure rows (the 13 raw columns).
 
@@ -112,57 +141,23 @@ def departures_from_payloads(payloads: DataFrame, with_response_id: bool = False
     landed twice contributes twice. ``created_at`` is the response's
     ``fetched_at``.
     """
-    keep = ["response_id", "fetched_at"]
-    recs = _records(payloads, keep).where(
-        F.col("rec.flight").isNotNull() & F.col("rec.departure").isNotNull()
-    )
-    cols = _flatten(F.col("rec"))
-    out = recs.select(
-        *(["response_id"] if with_response_id else []),
-        *cols[:11],
-        F.col("fetched_at").alias("created_at"),
-        F.col("rec.departure.scheduledTime").alias("source_timestamp"),
-    )
-    return out
+    return raw_departures(parsed_records(payloads), with_response_id)
 
 
 def departure_payload_faults(payloads: DataFrame, with_text: bool = False) -> DataFrame:
-    """Responses and records that cannot give a clean raw row, with the reason.
-
-    Reasons: ``not_array`` (error objects, malformed text), ``empty``, then per
-    record ``missing_flight``, ``missing_departure`` or
-    ``missing_scheduled_time`` (the first that applies). With ``with_text``,
-    ``raw_text`` holds the body for whole-response faults and the record's own
-    JSON text otherwise (the body is split as an array of JSON texts, so the
-    record is kept exactly as it landed).
+    """Responses and records that cannot give a clean raw row, with the reason (one of ``FAULTS``).
+
+    With ``with_text``, ``raw_text`` holds the body for whole-response faults and
+    the record's own JSON text otherwise.
     """
-    n = F.json_array_length("body")
-    whole = payloads.select(
-        "response_id",
-        F.lit(None).cast("bigint").alias("element_index"),
-        F.when(n.isNull(), "not_array").when(n == 0, "empty").alias("reason"),
-        F.col("body").alias("raw_text"),
-    ).where(F.col("reason").isNotNull())
-    texts = payloads.where(n > 0).select(
-        "response_id",
-        F.posexplode(F.from_json("body", T.ArrayType(T.StringType()))).alias(
-            "element_index", "raw_text"
-        ),
-    )
-    rec = F.from_json("raw_text", DEPARTURE_RECORD)
-    reason = (
-        F.when(rec["flight"].isNull(), "missing_flight")
-        .when(rec["departure"].isNull(), "missing_departure")
-        .when(rec["departure"]["scheduledTime"].isNull(), "missing_scheduled_time")
-    )
-    per_record = texts.select(
-        "response_id",
-        F.col("element_index").cast("bigint"),
-        reason.alias("reason"),
-        "raw_text",
-    ).where(F.col("reason").isNotNull())
-    out = whole.unionByName(per_record)
-    return out if with_text else out.drop("raw_text")
+    faults = parsed_records(payloads).where(F.col("reason").isNotNull())
+    return faults.select("response_id", "element_index", "reason", *(["raw_text"] if with_text else []))
+
+
+def observed_faults(records: DataFrame) -> tuple[DataFrame, Observation]:
+    """``records`` and the number of each of their ``FAULTS``, counted while the first job reads them."""
+    counts = Observation("departure_record_faults")
+    return records.observe(counts, *[F.count_if(F.col("reason") == fault).alias(fault) for fault in FAULTS]), counts
 
 
 def extract_window(

@@ -216,3 +216,15 @@ def test_a_bad_element_costs_only_itself(spark):
     rows = spark.sql(f"SELECT 1L AS response_id, current_timestamp() AS fetched_at, '[{good}, 5, {good}]' AS body")
     assert departures_from_payloads(rows).count() == 2
     assert [r["element_index"] for r in departure_payload_faults(rows).collect()] == [1]
+
+
+def test_one_pass_gives_rows_and_fault_counts(spark, tmp_path):
+    from collections import Counter
+
+    from tarmac.sources.departures_json import FAULTS, observed_faults, parsed_records, raw_departures
+
+    counted, faults = observed_faults(parsed_records(_payloads(spark)))
+    raw_departures(counted).write.parquet(str(tmp_path / "rows"))
+    expected = Counter(r["reason"] for r in departure_payload_faults(_payloads(spark)).collect())
+    assert expected and faults.get == {fault: expected[fault] for fault in FAULTS}
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == departures_from_payloads(_payloads(spark)).count()
