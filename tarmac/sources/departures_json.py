@@ -77,19 +77,32 @@ RAW_DEPARTURE_COLUMNS = [
 FAULTS = ("not_array", "empty", "missing_flight", "missing_departure", "missing_scheduled_time")
 
 
+def _element(whole: Column, raw_text: Column, rec: Column) -> Column:
+    """An element of a body: the fault of the whole body, if any, its text, and the parsed record."""
+    return F.struct(whole.cast("string").alias("whole"), raw_text.alias("raw_text"), rec.cast(DEPARTURE_RECORD).alias("rec"))
+
+
 def parsed_records(payloads: DataFrame) -> DataFrame:
     """Every record of the bodies, parsed once: (response_id, fetched_at, element_index, raw_text, rec, reason).
 
     ``reason`` is the first of ``FAULTS`` that applies, or null. A body without
     records gives one row, with its whole text and no ``element_index``. The body is
     split into the texts of its elements first, so an element that is no object
-    costs only itself, and its text is kept exactly as it landed.
+    costs only itself, and its text is kept exactly as it landed. Elements are parsed
+    before they become rows: a filter on the rows then reads the parsed record, where
+    Spark would otherwise move the parsing into it, once for every field it names.
     """
     n = F.json_array_length("body")
-    whole = F.when(n.isNull(), "not_array").when(n == 0, "empty")
-    texts = F.when(n > 0, F.from_json("body", T.ArrayType(_S))).otherwise(F.array("body"))
-    elements = payloads.select("response_id", "fetched_at", whole.alias("whole"), F.posexplode(texts).alias("position", "raw_text"))
-    records = elements.withColumn("rec", F.when(F.col("whole").isNull(), F.from_json("raw_text", DEPARTURE_RECORD)))
+
+    def fault(reason: str) -> Column:
+        return F.array(_element(F.lit(reason), F.col("body"), F.lit(None)))
+
+    elements = F.transform(
+        F.from_json("body", T.ArrayType(_S)), lambda text: _element(F.lit(None), text, F.from_json(text, DEPARTURE_RECORD))
+    )
+    split = F.when(n > 0, elements).when(n == 0, fault("empty")).otherwise(fault("not_array"))
+    rows = payloads.select("response_id", "fetched_at", F.posexplode(split).alias("position", "element"))
+    records = rows.select("response_id", "fetched_at", "position", "element.*")
     missing = (
         F.when(F.col("rec.flight").isNull(), "missing_flight")
         .when(F.col("rec.departure").isNull(), "missing_departure")

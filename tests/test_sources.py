@@ -228,3 +228,13 @@ def test_one_pass_gives_rows_and_fault_counts(spark, tmp_path):
     expected = Counter(r["reason"] for r in departure_payload_faults(_payloads(spark)).collect())
     assert expected and faults.get == {fault: expected[fault] for fault in FAULTS}
     assert spark.read.parquet(str(tmp_path / "rows")).count() == departures_from_payloads(_payloads(spark)).count()
+
+
+def test_filters_on_departures_read_records_already_parsed(spark):
+    configure(spark)
+    payloads = spark.createDataFrame([(1, "EVB", None, None, FETCHED, json.dumps([_record()]))], PAYLOAD_SCHEMA)
+    found = extract_window(departures_from_payloads(payloads), ["EVB"], dt.date(2025, 4, 10))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [line for line in plan if "Filter" in line]
+    assert filters and not any("from_json" in line for line in filters)
+    assert [r["flight_number"] for r in found.collect()] == ["PZ821"]
