@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from tarmac.functions.timefmt import utc_instant
 from tarmac.jobs import reports as jobs
 from tarmac.jobs.pipeline import metrics_history
-from tarmac.operators import dashboard, episodes, rotations
+from tarmac.operators import dashboard, episodes, rotations, validation
 from tarmac.operators import reports as R
 from tarmac.session import configure
 from tarmac.sources.refetch import refetch_plan
+from tarmac.sources.tables import read_source
 
 DAY = dt.date(2025, 4, 1)
 UTC = dt.timezone.utc
@@ -128,3 +132,18 @@ def test_history_keeps_each_run_as_it_was(spark, small_dir, scratch_dir):
     assert len(both) == len(set(both)) and {r for r in both if r[0] == dt.datetime(2025, 3, 20, 12)} == once
     late = {r[1:] for r in both if r[0] == dt.datetime(2025, 4, 10, 12)}
     assert once and late and max(r[0] for r in late) > max(r[1] for r in once)
+
+
+def test_history_checks_raw_departures_once_for_all_runs(spark, odd_dir, scratch_dir, monkeypatch):
+    calls, tag = [], validation.tag_departures
+    monkeypatch.setattr(validation, "tag_departures", lambda *args: calls.append(args) or tag(*args))
+    metrics_history(spark, odd_dir, ["2025-03-20T12:00:00Z", "2025-04-10T12:00:00Z"], scratch_dir)
+    assert len(calls) == 1
+
+
+def test_each_run_validates_what_had_landed_by_then(spark, odd_dir):
+    raw = read_source(configure(spark), odd_dir, "departures_raw")
+    landings = validation.first_landings(raw, dt.datetime(2025, 4, 10, 12))
+    for run in (dt.datetime(2025, 3, 20, 12), dt.datetime(2025, 4, 10, 12)):
+        alone = validation.validated_departures(raw.where(F.col("created_at") <= utc_instant(run)), run)
+        assert sorted(map(str, validation.validated_at(landings, run).collect())) == sorted(map(str, alone.collect()))
