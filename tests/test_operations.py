@@ -14,7 +14,6 @@ from tarmac.operators import dashboard, episodes, rotations, validation
 from tarmac.operators import reports as R
 from tarmac.session import configure
 from tarmac.sources.refetch import refetch_plan
-from tarmac.sources.tables import read_source
 
 DAY = dt.date(2025, 4, 1)
 UTC = dt.timezone.utc
@@ -134,16 +133,26 @@ def test_history_keeps_each_run_as_it_was(spark, small_dir, scratch_dir):
     assert once and late and max(r[0] for r in late) > max(r[1] for r in once)
 
 
-def test_history_checks_raw_departures_once_for_all_runs(spark, odd_dir, scratch_dir, monkeypatch):
+def test_history_checks_raw_departures_once_for_all_runs(spark, small_dir, scratch_dir, monkeypatch):
     calls, tag = [], validation.tag_departures
     monkeypatch.setattr(validation, "tag_departures", lambda *args: calls.append(args) or tag(*args))
-    metrics_history(spark, odd_dir, ["2025-03-20T12:00:00Z", "2025-04-10T12:00:00Z"], scratch_dir)
+    metrics_history(spark, small_dir, ["2025-03-20T12:00:00Z", "2025-04-10T12:00:00Z"], scratch_dir)
     assert len(calls) == 1
 
 
-def test_each_run_validates_what_had_landed_by_then(spark, odd_dir):
-    raw = read_source(configure(spark), odd_dir, "departures_raw")
+def test_each_run_validates_what_had_landed_by_then(spark):
+    configure(spark)
+    columns = [*validation.STAGE_NAMES, "created_at", "source_timestamp"]
+
+    def landed(number: str, date: str, day: int) -> tuple:
+        return (number, date, "PZA1", "EVB", "LDF", f"{date}T05:00:00", None, None, None, "PZA", "PZ", at(0, day), None)
+
+    # The first lands twice, the second after the first run, the third is dated after it.
+    rows = [landed("A1", "2025-04-01", 2), landed("A1", "2025-04-01", 6), landed("B2", "2025-04-01", 6), landed("C3", "2025-04-05", 2)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} {'TIMESTAMP' if c == 'created_at' else 'STRING'}" for c in columns))
     landings = validation.first_landings(raw, dt.datetime(2025, 4, 10, 12))
-    for run in (dt.datetime(2025, 3, 20, 12), dt.datetime(2025, 4, 10, 12)):
+    for run, numbers in ((dt.datetime(2025, 4, 3, 12), ["A1"]), (dt.datetime(2025, 4, 10, 12), ["A1", "B2", "C3"])):
         alone = validation.validated_departures(raw.where(F.col("created_at") <= utc_instant(run)), run)
-        assert sorted(map(str, validation.validated_at(landings, run).collect())) == sorted(map(str, alone.collect()))
+        found = validation.validated_at(landings, run)
+        assert sorted(r["flight_number"] for r in found.collect()) == numbers
+        assert sorted(map(str, found.collect())) == sorted(map(str, alone.collect()))
