@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm.hard_negatives import Block, encode, hard_negatives, intervals, rotation
-from tarmac.llm.suffix_tree import learn, score_texts
+from tarmac.llm.suffix_tree import learn, score_texts, word_counts
 from tarmac.llm.vectors import fixed_point
 from tarmac.llm.whitening import leading_directions, whiten
 
@@ -138,3 +140,27 @@ def test_contexts_help_and_probabilities_add_up(spark):
         chances = [10 ** tree.scored(tree.ids([*start, w]))[1][-1] for w in tree.words]
         unknown = 10 ** tree.scored(tree.ids([*start, b"never seen"]))[1][-1] / (tree.tokens + tree.distinct + 1)
         assert math.isclose(sum(chances) + unknown, 1, rel_tol=1e-9)
+
+
+def test_words_are_split_and_counted_in_bulk():
+    def calls(texts):
+        made = []
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"])
+        sys.setprofile(lambda *event: made.append(event[1]))
+        try:
+            parts = list(word_counts(iter([batch])))
+        finally:
+            sys.setprofile(None)
+        counts = Counter()
+        for part in parts:
+            counts.update(dict(zip(part["word"].to_pylist(), part["n"].to_pylist())))
+        return len(made), counts
+
+    # The third text is no valid UTF-8; made up for the test.
+    texts = [b"", b" \x0b", b"\xff A\xc3\x89 a\x00b\r\n", b"A a\x1cb \xc2\xa0 a"]
+    calls(texts)  # the first call also imports
+    few, counts = calls(texts)
+    many, more = calls(texts * 500)
+    assert counts == {b"": 4, b"\xff": 1, b"a\xc3\x89": 1, b"a\x00b": 1, b"a": 2, b"a\x1cb": 1, b"\xc2\xa0": 1}
+    assert more == {w: 500 * n for w, n in counts.items()}
+    assert many < few + 100  # no Python call for each text or word
