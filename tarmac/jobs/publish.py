departures_with_weather: match departures to the weather once per run

Symptom: the job cleaned and matched all departures twice, once to count the rows with a temperature and once for its result.
Evidence: on 1.7 million raw departures it read the departures four times and wrote and read 635 MB of shuffle data, at 1759 CPU seconds a GB.
Fix: store the matches as stage.flights_with_weather, as departures_enriched does with its rows, count the temperatures during that write and return the stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1721 -> 845 s, shuffle 6.77 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.73 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7878 -> 3712 s, shuffle 42.13 -> 20.17 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 4.63 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 587 -> 570 MB; with hot keys, at 1 GB of input CPU 1534 -> 852 s, shuffle 6.79 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.75 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -28,10 +28,12 @@ AsOf = str | dt.datetime | None
 log = logging.getLogger(__name__)
 
 
-def _stored(spark: SparkSession, source_dir: str, rows: DataFrame, table: str, warehouse: str | None) -> DataFrame:
+def _stored(
+    spark: SparkSession, source_dir: str, rows: DataFrame, table: str, warehouse: str | None, extra_metrics: dict | None = None
+) -> DataFrame:
     wh = open_warehouse(spark, source_dir, warehouse)
     wh.create_layers([table])
-    wh.replace(rows, table, keep_if_empty=False)
+    wh.replace(rows, table, keep_if_empty=False, extra_metrics=extra_metrics)
     return wh.read(table).select(*rows.columns)
 
 
@@ -88,11 +90,11 @@ def airports_cleaned(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT
     return _stored(spark, source_dir, stage.airports_cleaned(spark, source_dir, as_of), "stage.airports_cleaned", warehouse)
 
 
-def departures_with_weather(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Departures matched to their weather; how many have a temperature is logged."""
+def departures_with_weather(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Departures matched to their weather; how many have a temperature is counted while writing and logged."""
     matched = stage.departures_with_weather(spark, source_dir, as_of)
-    _log_counts("departures", matched.select(F.lit("with a temperature"), F.count("temperature_celsius")))
-    return matched
+    with_temperature = {"weather_matched": F.count("temperature_celsius")}
+    return _stored(spark, source_dir, matched, "stage.flights_with_weather", warehouse, with_temperature)
 
 
 def departures_enriched(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ TABLES = {
     "weather_latest_per_hour": (checks, "stage.weather_latest"),
     "airports_csv_parse": (stage, "raw.airports"),
     "airports_cleaned": (stage, "stage.airports_cleaned"),
+    "departures_with_weather": (stage, "stage.flights_with_weather"),
     "departures_enriched": (stage, "stage.flights_enriched"),
     "daily_flight_counts": (reports, "metrics.daily_flight_counts"),
     "delay_by_airline": (reports, "metrics.delay_by_airline"),
@@ -44,6 +46,15 @@ def test_table_holds_the_returned_rows(spark, small_dir, tmp_path, name):
     assert rows == counted(Warehouse(spark.newSession(), str(tmp_path)).read(table).select(*returned.columns))
 
 
+def test_matches_with_a_temperature_are_counted_while_writing(spark, small_dir, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, logger="tarmac.warehouse"):
+        matched = publish.departures_with_weather(spark, small_dir, warehouse=str(tmp_path))
+    counted_rows = matched.where("temperature_celsius IS NOT NULL").count()
+    assert [r.args[1]["weather_matched"] for r in caplog.records if "stage.flights_with_weather" in r.args] == [counted_rows]
+    # What is returned reads the stored rows and doesn't match departures a second time.
+    assert "Join" not in matched._jdf.queryExecution().executedPlan().toString()
+
+
 def test_risk_model_runs_after_a_write(spark, small_dir, tmp_path):
     publish.daily_flight_counts(spark, small_dir, warehouse=str(tmp_path))
     assert models.on_time_risk_model(spark, small_dir).count() > 0
