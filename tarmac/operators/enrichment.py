departures_enriched: de-duplicate raw departures once when matching weather

Symptom: departures_enriched and departures_with_weather read, parsed and shuffled all raw departures twice.
Evidence: on 1.7 million raw departures two stages each wrote the same 91 MB; NOT NULL filters that the weather join pushed below the de-duplication made it differ from the one that the route medians read.
Fix: compare the join keys null-safely, as the join with the medians does, so that both share one de-duplicated exchange; departures and readings without a key still match nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1233 -> 1011 s, shuffle 4.25 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.86 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 5713 -> 4427 s, shuffle 25.79 -> 20.18 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 5.58 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1255 -> 915 s, shuffle 4.27 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.88 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 338 -> 304 MB.

@@ -36,10 +36,13 @@ def departures_with_weather(cleaned: DataFrame, weather: DataFrame) -> DataFrame
         "latitude",
         "longitude",
         F.col("updated_at").alias("updated_at_weather"),
-    )
+    ).where(F.col("_w_code").isNotNull() & F.col("_w_hour").isNotNull())
     f = cleaned.select(*CLEANED_COLUMNS)
-    cond = (F.upper(f["departure_airport_icao"]) == w["_w_code"]) & (
-        f["rounded_scheduled_hour"] == w["_w_hour"]
+    # Missing keys match nothing, as the weather has none. Null-safe equality keeps the
+    # optimizer from adding NOT NULL filters below the de-duplication of the departures,
+    # which would then differ from the one that the route medians read and run twice.
+    cond = F.upper(f["departure_airport_icao"]).eqNullSafe(w["_w_code"]) & f["rounded_scheduled_hour"].eqNullSafe(
+        w["_w_hour"]
     )
     return f.join(w, cond, "inner").select(*WITH_WEATHER_COLUMNS)
 

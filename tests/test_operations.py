@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tarmac.functions.timefmt import utc_instant
 from tarmac.jobs import reports as jobs
 from tarmac.jobs.pipeline import metrics_history
-from tarmac.operators import dashboard, episodes, rotations, validation
+from tarmac.operators import dashboard, enrichment, episodes, rotations, validation
 from tarmac.operators import reports as R
+from tarmac.operators.cleaning import CLEANED_COLUMNS
+from tarmac.operators.weather import WEATHER_CLEANED_COLUMNS
 from tarmac.session import configure
 from tarmac.sources.refetch import refetch_plan
 
@@ -49,6 +51,20 @@ def test_delay_is_carried_by_the_aircraft_assigned_last(spark):
     }
 
 
+def test_departures_without_a_key_match_no_weather(spark):
+    configure(spark)
+    hour = "TIMESTAMP '2025-03-01 06:00:00'"
+    keys = f"VALUES ('HV1', 'evb', {hour}), ('HV2', NULL, {hour}), ('HV3', 'EVB', NULL), ('HV4', NULL, NULL), ('HV5', '', {hour})"
+    flights = spark.sql(f"SELECT * FROM {keys} AS f(flight_number, departure_airport_icao, rounded_scheduled_hour)")
+    cleaned = flights.withColumns({c: F.lit(None) for c in CLEANED_COLUMNS if c not in flights.columns})
+    readings = f"VALUES ('EVB', {hour}, 1D), ('Evb', {hour}, 2D), (NULL, {hour}, 3D), ('EVB', NULL, 4D), (NULL, NULL, 5D)"
+    weather = spark.sql(f"SELECT * FROM {readings} AS w(airport_iata_code, observation_time, temperature_celsius)")
+    weather = weather.withColumns({c: F.lit(None) for c in WEATHER_CLEANED_COLUMNS if c not in weather.columns})
+    matched = enrichment.departures_with_weather(cleaned, weather)
+    # Codes are compared in upper case, so two stations match the first departure.
+    assert sorted((r.flight_number, r.temperature_celsius) for r in matched.collect()) == [("HV1", 1.0), ("HV1", 2.0)]
+
+
 def test_spells_end_at_normal_and_missing_hours(spark):
     configure(spark)
     # Hours 0 and 1 are one spell, 2 is normal, 3 is extreme, 4 is missing, 5 is extreme.

@@ -34,6 +34,13 @@ def test_gold_plan_deduplicates_raw_departures_once(spark, small_dir):
     assert "BroadcastHashJoin" in text
 
 
+def test_weather_matches_deduplicate_raw_departures_once(spark, small_dir):
+    for job in (stage.departures_with_weather, stage.departures_enriched):
+        final = _executed(job(spark, small_dir)).split("Initial Plan")[0]
+        assert "ReusedExchange" in final
+        assert final.count("departures_raw.parquet") == 1
+
+
 def test_per_airport_cap_limits_before_the_shuffle(spark, small_dir):
     text = _planned(reports.departures_per_airport_cap(spark, small_dir))
     assert "WindowGroupLimit" in text
