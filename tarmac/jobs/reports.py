delay_propagation: don't search the latest records for repeats

Symptom: after picking the latest record of each flight, the job shuffled all of them by all their columns to drop repeats, of which there can be none.
Evidence: on 1.7 million raw departures that was 72 MB of the job's 322 MB of shuffle data, and kept columns that the job doesn't use.
Fix: tell the validation that each flight has one record, so that it applies its rules without looking for repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 813 -> 737 s, shuffle 4.51 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4142 -> 3321 s, shuffle 28.14 -> 16.80 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.34 GB, longest task 59 -> 39 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 887 -> 743 s, shuffle 4.55 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -277,7 +277,7 @@ def delay_propagation(spark: SparkSession, source_dir: str, as_of: AsOf = DEFAUL
     """The delay each aircraft carried from its previous departure into the next one."""
     p = _plan(spark, source_dir, as_of)
     latest = latest_per_key(keyed(p.departures_raw))
-    flights = validated_departures(latest, p.as_of, p.local_tz)
+    flights = validated_departures(latest, p.as_of, p.local_tz, unique_flights=True)
     return rotations.delay_propagation(flights, read_source(spark, source_dir, "aircraft_assignments"))
 
 

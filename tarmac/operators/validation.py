@@ -144,6 +144,7 @@ def validated_departures(
     local_tz: str = LOCAL_TZ,
     stringify_nulls: bool = False,
     compare_load_columns: bool = False,
+    unique_flights: bool = False,
 ) -> DataFrame:
     """Validated departures: one row per distinct business-column combination.
 
@@ -151,8 +152,12 @@ def validated_departures(
     ``created_at`` and ``updated_at`` are the run instant. With
     ``compare_load_columns``, rows must also agree on their load time and
     source stamp to count as repeats, so each landing of a flight is kept.
+    ``unique_flights`` says that ``raw`` has at most one row per trimmed, upper-cased
+    flight number and date: it has no repeats then, and isn't shuffled to find them.
     """
     tagged = tag_departures(raw, as_of, local_tz, stringify_nulls)
+    if unique_flights:
+        return _stamped(_valid_rows(tagged), as_of)
     return validated_from_tagged(tagged, as_of, compare_load_columns)
 
 

@@ -14,6 +14,7 @@ from tarmac.operators import dashboard, enrichment, episodes, rotations, validat
 from tarmac.operators import reports as R
 from tarmac.operators.cleaning import CLEANED_COLUMNS
 from tarmac.operators.weather import WEATHER_CLEANED_COLUMNS
+from tarmac.plans.merge import RAW_COLUMNS, keyed, latest_per_key
 from tarmac.session import configure
 from tarmac.sources.refetch import refetch_plan
 
@@ -51,6 +52,23 @@ def test_delay_is_carried_by_the_aircraft_assigned_last(spark):
     }
 
 
+def test_latest_records_have_no_repeats_to_collapse(spark):
+    configure(spark)
+    # Made-up records of a few flights, written differently, repeated, or with missing and unreadable values.
+    numbers = ["hv1", " HV1\u2003", "HV1", "stra\u00dfe1", "STRASSE1", "\t", None]
+    dates = ["2025-03-01", "2025-03-01", "2025-3-1", " 2025-03-01", "2025-02-30", None]
+    times = ["2025-03-01T08:00", "2025-03-01t08:00", "08:00", None]
+    rows = [(n, d, t, o) for n in numbers for d in dates for t in times for o in ("EVB", None)]
+    named = spark.createDataFrame(rows, "flight_number STRING, flight_date STRING, scheduled_time STRING, est_departure_icao STRING")
+    others = {c: F.lit("x") for c in RAW_COLUMNS if c not in named.columns} | {"created_at": utc_instant(plain(at(0)))}
+    latest = latest_per_key(keyed(named.withColumns(others).select(*RAW_COLUMNS)))
+    searched = validation.validated_departures(latest, plain(at(12)))
+    unsearched = validation.validated_departures(latest, plain(at(12)), unique_flights=True)
+    assert unsearched.columns == searched.columns
+    got = sorted(map(str, unsearched.collect()))
+    assert got == sorted(map(str, searched.collect())) and len(got) == 2
+
+
 def test_departures_without_a_key_match_no_weather(spark):
     configure(spark)
     hour = "TIMESTAMP '2025-03-01 06:00:00'"

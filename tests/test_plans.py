@@ -41,6 +41,13 @@ def test_weather_matches_deduplicate_raw_departures_once(spark, small_dir):
         assert final.count("departures_raw.parquet") == 1
 
 
+def test_latest_records_are_not_searched_for_repeats(spark, small_dir):
+    text = _planned(reports.delay_propagation(spark, small_dir))
+    # By flight for the records and for the aircraft, then by aircraft; the join may add one.
+    assert text.count("Exchange hashpartitioning") <= 4
+    assert "HashAggregate" not in text.replace("ObjectHashAggregate", "")
+
+
 def test_per_airport_cap_limits_before_the_shuffle(spark, small_dir):
     text = _planned(reports.departures_per_airport_cap(spark, small_dir))
     assert "WindowGroupLimit" in text
